@@ -52,12 +52,21 @@ class TableSpec:
         return next(c for c in self.columns if c.name == name)
 
     def struct(self) -> T.StructType:
-        return T.StructType([T.StructField(c.name, T._parse_datatype_string(c.type), True) for c in self.columns])
+        return T.StructType([T.StructField(c.name, spark_type(c.type), True) for c in self.columns])
 
     def ddl(self) -> str:
         return ", ".join(f"{c.name} {c.type}" for c in self.columns)
 
 
+def spark_type(name: str) -> T.DataType:
+    """The Spark type for one of the simple type names used in these specs."""
+    simple = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "date": T.DateType()}
+    if name in simple:
+        return simple[name]
+    precision, scale = name[len("decimal(") : -1].split(",")
+    return T.DecimalType(int(precision), int(scale))
+
+
 UINT32_MAX = 4_294_967_295
 
 COUNTRIES = TableSpec(

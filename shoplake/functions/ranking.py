@@ -30,15 +30,24 @@ def bucket_of(value: Column, bounds: list) -> Column:
     return F.size(F.filter(arr, lambda b: b < value))
 
 
-def lower_count(df: DataFrame, value: str, out: str = "lower", buckets: int = 64) -> DataFrame:
+def quantile_bounds_many(df: DataFrame, values: list[str], buckets: int) -> dict[str, list]:
+    """``quantile_bounds`` for several columns in one pass over ``df``."""
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.select(*[F.percentile_approx(v, probs, 10000).alias(v) for v in values]).first()
+    return {v: sorted({b for b in (row[v] or []) if b is not None}) for v in values}
+
+
+def lower_count(df: DataFrame, value: str, out: str = "lower", buckets: int = 64, bounds: list | None = None) -> DataFrame:
     """Add ``out``: how many rows of ``df`` have a strictly lower ``value``.
 
     ``value`` must be non-null. Equal values share one count, like SQL ``rank() - 1``.
+    ``bounds`` may be given (any sorted boundaries); the count is exact regardless.
     Rows are first collapsed to distinct values with their multiplicity, so a value
     held by a third of all rows is a single row during ranking.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = quantile_bounds(counts, value, buckets)
+    if bounds is None:
+        bounds = quantile_bounds(counts, value, buckets)
     counts = counts.withColumn("_b", bucket_of(F.col(value), bounds))
     in_bucket = Window.partitionBy("_b").orderBy(value)
     counts = counts.withColumn("_in", F.sum("_n").over(in_bucket) - F.col("_n"))

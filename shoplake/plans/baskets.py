@@ -1,15 +1,14 @@
 """Co-purchase analyses: product pairs, association rules, product communities and centrality.
 
 A pair co-occurs in an order when both products are on its lines. Lines are first
-reduced to distinct (order, product) pairs; pairs are then formed within each order
-(a self join on order_id keeping product_a < product_b), which is the support of every
-pair count and is bounded by basket size. Adaptive execution splits the join partition
-of an unusually large basket across tasks.
+reduced to distinct (order, product) pairs; pairs are then formed within each order,
+which is the support of every pair count. Large orders are split into chunks so that
+no single task forms all pairs of one basket (see ``pair_counts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.text import fold
@@ -26,12 +25,42 @@ def baskets(items: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(items: DataFrame, min_orders: int = 1) -> DataFrame:
-    """(product_a, product_b, orders): distinct orders holding both, product_a < product_b."""
-    b = baskets(items)
-    left = b.select("order_id", F.col("product_id").alias("product_a"))
-    right = b.select(F.col("order_id").alias("o2"), F.col("product_id").alias("product_b"))
-    pairs = left.join(right, (left["order_id"] == right["o2"]) & (left["product_a"] < right["product_b"]))
+def pair_counts(items: DataFrame, min_orders: int = 1, max_chunk: int = 256) -> DataFrame:
+    """(product_a, product_b, orders): distinct orders holding both, product_a < product_b.
+
+    Pairs are formed within each order. An order with k distinct products is split into
+    ceil(k / max_chunk) hash chunks and every pair of chunks becomes its own join key, so
+    a basket far larger than usual spreads its k(k-1)/2 pairs over many tasks instead of
+    one; ordinary baskets are a single chunk. Pairs are then counted with map-side
+    partial aggregation.
+    """
+    lines = (
+        items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .repartition("order_id")
+        .distinct()
+    )
+    sized = lines.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+    sized = sized.withColumn("chunks", F.ceil(F.col("k") / max_chunk).cast("int")).withColumn(
+        "chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int")
+    )
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    left = sized.select(
+        "order_id", F.col("product_id").alias("product_a"), F.col("chunk").alias("chunk_a"), every_chunk.alias("chunk_b")
+    )
+    right = sized.select(
+        F.col("order_id").alias("o2"),
+        F.col("product_id").alias("product_b"),
+        every_chunk.alias("c_a"),
+        F.col("chunk").alias("c_b"),
+    )
+    pairs = left.join(
+        right,
+        (left["order_id"] == right["o2"])
+        & (left["chunk_a"] == right["c_a"])
+        & (left["chunk_b"] == right["c_b"])
+        & (left["product_a"] < right["product_b"]),
+    )
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     return counts.where(F.col("orders") >= min_orders) if min_orders > 1 else counts
 

@@ -96,3 +96,14 @@ def test_identity_clusters_brute_force(spark, request, dataset):
     expected = _components(links)
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in b.user_identity_clusters_job(spark, root).collect()}
     assert got == expected
+
+
+def test_pair_counts_with_chunked_baskets(spark):
+    # Made-up baskets: one order far larger than the chunk size, plus small ones.
+    rows = [(1, p) for p in range(1, 40)] + [(2, 3), (2, 5), (2, 5), (3, 3), (3, 5), (3, 39)]
+    items = spark.createDataFrame(rows, "order_id long, product_id long")
+    got = {(r.product_a, r.product_b): r.orders for r in b.pair_counts(items, max_chunk=7).collect()}
+    import pandas as pd
+
+    expected = _edges(pd.DataFrame(rows, columns=["order_id", "product_id"]), min_orders=1)
+    assert got == expected

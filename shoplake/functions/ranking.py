@@ -68,3 +68,25 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` among rows with a strictly smaller ``order_col``.
+
+    Rows go to range buckets of ``order_col``; inside a bucket a range window gives the
+    maximum over smaller keys, and one row per bucket carries the maximum of all earlier
+    buckets. Null when no smaller key exists. ``order_col`` must be an integer column.
+    """
+    bounds = quantile_bounds(df, order_col, buckets)
+    rows = df.withColumn("_b", bucket_of(F.col(order_col), bounds))
+    earlier_in_bucket = Window.partitionBy("_b").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in", F.max(value_col).over(earlier_in_bucket))
+    per_bucket = rows.groupBy("_b").agg(F.max(value_col).alias("_bm"))
+    per_bucket = per_bucket.select(
+        "_b", F.max("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    )
+    rows = rows.join(F.broadcast(per_bucket), "_b")
+    best = F.when(F.col("_in").isNull(), F.col("_before")).when(F.col("_before").isNull(), F.col("_in")).otherwise(
+        F.greatest(F.col("_in"), F.col("_before"))
+    )
+    return rows.withColumn(out, best).drop("_b", "_in", "_before")

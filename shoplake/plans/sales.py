@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import MONEY, from_cents, line_cents
-from shoplake.functions.ranking import top_k_per_group
+from shoplake.functions.ranking import max_before, top_k_per_group
 from shoplake.functions.text import fold
 from shoplake.plans.common import lines_by_order, lines_by_product, with_copies
 from shoplake.plans.reports import CRITICAL_LABEL, LOW_LABEL, order_reconciliation, stockout_risk, MATCH
@@ -475,3 +475,83 @@ SELECT basket_lines, count(*) AS orders
 FROM (SELECT order_id, count(*) AS basket_lines FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id)
 GROUP BY basket_lines
 """
+
+
+# ------------------------------------------------------- reconciliation_gap_reasons
+SHIPPING_FEE = "4.99"
+ROUNDING_TOLERANCE = "0.02"
+
+
+def reconciliation_gap_reasons(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Why header totals miss their line sums: missing values, shipping on the header, cent rounding, other.
+
+    Mismatching rows of the order reconciliation are classified by the gap header minus
+    lines; one row per reason with the number of orders and the summed gap.
+    """
+    rec = order_reconciliation(orders, items).where(F.col("validacion") != MATCH)
+    gap = F.col("total_cabecera") - F.col("total_calculado")
+    reason = (
+        F.when(F.col("total_cabecera").isNull(), "missing_header_total")
+        .when(F.col("total_calculado").isNull(), "missing_line_amounts")
+        .when(gap == F.lit(SHIPPING_FEE).cast("decimal(12,2)"), "shipping_on_header")
+        .when(F.abs(gap) <= F.lit(ROUNDING_TOLERANCE).cast("decimal(12,2)"), "rounding")
+        .otherwise("other")
+    )
+    return rec.groupBy(reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum(gap), F.lit(0)).cast(MONEY).alias("gap_total")
+    )
+
+
+def reconciliation_gap_reasons_job(spark: SparkSession, root: str) -> DataFrame:
+    orders, items = read_tables(spark, root, "shop_orders", "order_items")
+    return reconciliation_gap_reasons(orders, items)
+
+
+RECONCILIATION_GAP_REASONS_SQL = """
+WITH rec AS (
+  SELECT o.total_amount AS cab, round(sum(oi.quantity * oi.unit_price), 2) AS calc
+  FROM shop_orders o JOIN order_items oi ON o.id = oi.order_id
+  GROUP BY o.id, o.total_amount
+)
+SELECT CASE WHEN cab IS NULL THEN 'missing_header_total'
+            WHEN calc IS NULL THEN 'missing_line_amounts'
+            WHEN cab - calc = 4.99 THEN 'shipping_on_header'
+            WHEN abs(cab - calc) <= 0.02 THEN 'rounding'
+            ELSE 'other' END AS reason,
+       count(*) AS orders, CAST(coalesce(sum(cab - calc), 0) AS DECIMAL(38,2)) AS gap_total
+FROM rec
+WHERE cab IS NULL OR calc IS NULL OR cab <> calc
+GROUP BY 1
+"""
+
+
+# ------------------------------------------------------------ late_arriving_orders
+def late_arriving_orders(orders: DataFrame, min_days: int = 30) -> DataFrame:
+    """Orders dated more than ``min_days`` before the latest order date among lower ids.
+
+    Ids increase in arrival order, so such an order reached the shop late; late orders
+    revise daily revenue and cohort figures for days already reported.
+    """
+    dated = orders.where(F.col("id").isNotNull() & F.col("order_date").isNotNull()).select("id", "user_id", "order_date")
+    with_prior = max_before(dated, "id", "order_date", "latest_earlier_date")
+    behind = F.datediff(F.col("latest_earlier_date"), F.col("order_date"))
+    return with_prior.where(behind > min_days).select(
+        F.col("id").alias("order_id"), "user_id", "order_date", "latest_earlier_date", behind.alias("days_behind")
+    )
+
+
+def late_arriving_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    (orders,) = read_tables(spark, root, "shop_orders")
+    return late_arriving_orders(orders)
+
+
+LATE_ARRIVING_ORDERS_SQL = """
+WITH d AS (
+  SELECT id, user_id, order_date,
+         max(order_date) OVER (ORDER BY id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_earlier_date
+  FROM shop_orders WHERE id IS NOT NULL AND order_date IS NOT NULL
+)
+SELECT id AS order_id, user_id, order_date, latest_earlier_date,
+       CAST(latest_earlier_date - order_date AS INTEGER) AS days_behind
+FROM d WHERE latest_earlier_date - order_date > 30
+"""

@@ -18,6 +18,8 @@ CASES = {
     "top_products_per_category": (s.top_products_per_category_job, s.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "category_growth_yoy": (s.category_growth_yoy_job, s.CATEGORY_GROWTH_YOY_SQL),
     "basket_size_histogram": (s.basket_size_histogram_job, s.BASKET_SIZE_HISTOGRAM_SQL),
+    "reconciliation_gap_reasons": (s.reconciliation_gap_reasons_job, s.RECONCILIATION_GAP_REASONS_SQL),
+    "late_arriving_orders": (s.late_arriving_orders_job, s.LATE_ARRIVING_ORDERS_SQL),
     "customer_lifetime_value": (c.customer_lifetime_value_job, c.CUSTOMER_LIFETIME_VALUE_SQL),
     "cohort_retention": (c.cohort_retention_job, c.COHORT_RETENTION_SQL),
     "rfm_segments": (c.rfm_segments_job, c.RFM_SEGMENTS_SQL),

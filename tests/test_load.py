@@ -195,3 +195,25 @@ def test_paged_fetch_and_resume(spark):
     before = read_log(spark, log).count()
     resume_fetch(spark, transport, log)
     assert read_log(spark, log).count() == before  # nothing left to fetch
+
+
+def test_resume_fetches_only_missing_pages(spark):
+    catalog = [{"id": i, "stock": 1} for i in range(1, 91)]
+
+    def flaky(skip, limit):
+        # Made-up stand-in for the remote feed: page 60 is always unavailable.
+        if skip == 60:
+            return 503, "<html>busy</html>"
+        return 200, json.dumps({"products": catalog[skip : skip + limit], "total": len(catalog)})
+
+    def healthy(skip, limit):
+        return 200, json.dumps({"products": catalog[skip : skip + limit], "total": len(catalog)})
+
+    log = scratch(spark, "log")
+    paged_fetch(spark, function_transport(flaky, max_parallel=1), log, max_attempts=2)
+    before = sorted((r.fetch_id, r.request_skip, r.http_status) for r in read_log(spark, log).collect())
+    assert [s for _, s, status in before if status == 200] == [0, 30]
+    resume_fetch(spark, function_transport(healthy, max_parallel=1), log)
+    after = sorted((r.fetch_id, r.request_skip, r.http_status) for r in read_log(spark, log).collect())
+    assert after[: len(before)] == before  # old pages untouched
+    assert [(s, status) for _, s, status in after[len(before) :]] == [(60, 200)]

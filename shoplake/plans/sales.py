@@ -555,3 +555,52 @@ SELECT id AS order_id, user_id, order_date, latest_earlier_date,
        CAST(latest_earlier_date - order_date AS INTEGER) AS days_behind
 FROM d WHERE latest_earlier_date - order_date > 30
 """
+
+
+# ------------------------------------------------------- discount_depth_by_category
+def discount_depth_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: lines sold, lines below list price, their share, and mean and deepest discount.
+
+    A line's discount is 1 - unit_price / price against each joined catalog row with a
+    positive price. Lines are first counted per (product, unit price), which folds the
+    many identical list-price lines of a hot product into one row.
+    """
+    paid = (
+        items.where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
+        .groupBy("product_id", "unit_price")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    listed = products.where(F.col("category_id").isNotNull() & (F.col("price") > 0)).select("id", "price", "category_id")
+    joined = paid.join(listed, paid["product_id"] == listed["id"])
+    discount = F.lit(1.0) - F.col("unit_price").cast("double") / F.col("price").cast("double")
+    below = F.col("unit_price") < F.col("price")
+    return (
+        joined.groupBy("category_id")
+        .agg(
+            F.sum("n").alias("lines"),
+            F.coalesce(F.sum(F.when(below, F.col("n"))), F.lit(0)).cast("long").alias("discounted_lines"),
+            (F.sum(F.when(below, discount * F.col("n"))) / F.sum(F.when(below, F.col("n")))).alias("mean_discount"),
+            F.max(F.when(below, discount)).alias("max_discount"),
+        )
+        .withColumn("discount_share", F.col("discounted_lines") / F.col("lines"))
+        .select("category_id", "lines", "discounted_lines", "discount_share", "mean_discount", "max_discount")
+    )
+
+
+def discount_depth_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    items, products = read_tables(spark, root, "order_items", "products")
+    return discount_depth_by_category(items, products)
+
+
+DISCOUNT_DEPTH_BY_CATEGORY_SQL = """
+WITH j AS (
+  SELECT p.category_id, oi.unit_price < p.price AS below,
+         1.0 - CAST(oi.unit_price AS DOUBLE) / CAST(p.price AS DOUBLE) AS discount
+  FROM order_items oi JOIN products p ON oi.product_id = p.id
+  WHERE oi.unit_price IS NOT NULL AND p.category_id IS NOT NULL AND p.price > 0
+)
+SELECT category_id, count(*) AS lines, count(*) FILTER (WHERE below) AS discounted_lines,
+       (count(*) FILTER (WHERE below)) / count(*) AS discount_share,
+       avg(discount) FILTER (WHERE below) AS mean_discount, max(discount) FILTER (WHERE below) AS max_discount
+FROM j GROUP BY category_id
+"""

@@ -52,13 +52,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200
+    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, max_rounds: int = 300
 ) -> DataFrame:
     """(node, rank) solving r_i = (1 - d)/N + d * sum_j r_j * w_ij / W_j on an undirected weighted graph.
 
     ``edges`` has src, dst, weight with each undirected edge listed once; W_j is the total
     weight at node j. Every node has an edge, so no rank leaks and the ranks sum to 1.
-    Power iteration stops when the largest change falls below ``tol``.
+    Power iteration stops when no rank changes by more than ``rel_tol`` of its value, a
+    criterion that stays meaningful however small the ranks get on large graphs.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -80,10 +81,10 @@ def weighted_pagerank(
         ).checkpoint()
         delta = (
             new.join(ranks.withColumnRenamed("rank", "old"), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))))
+            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")))
             .first()[0]
         )
         ranks = new
-        if delta is not None and delta < tol:
+        if delta is not None and delta < rel_tol:
             break
     return ranks

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import shared_dir
+from shoplake.session import checkpointed, shared_dir
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -29,16 +29,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    e = undirected(edges).checkpoint()
+    e = checkpointed(undirected(edges))
     labels = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    labels = labels.checkpoint()
+    labels = checkpointed(labels)
     for _ in range(max_rounds):
         neighbour = e.join(labels, e["dst"] == labels["node"]).select(e["src"].alias("node"), "label")
         hop = neighbour.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         target = hop.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = hop.join(target, hop["label"] == target["t_node"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped = checkpointed(
+            hop.join(target, hop["label"] == target["t_node"], "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
+            )
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "node")
             .where(F.col("label") != F.col("old"))
@@ -66,25 +68,27 @@ def weighted_pagerank(
     e = edges.select("src", "dst", "weight").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     )
-    totals = e.groupBy("src").agg(F.sum("weight").alias("total"))
-    out = e.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
-    n = totals.count()
-    ranks = totals.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
+    totals = checkpointed(e.groupBy("src").agg(F.sum("weight").alias("total")))
+    out = checkpointed(e.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share")))
+    n, grand = totals.agg(F.count(F.lit(1)), F.sum("total")).first()
+    # Without teleport the walk on an undirected graph is stationary at weighted degree, so
+    # mixing that with the uniform teleport share starts close to the answer.
+    start = F.lit((1 - damping) / n) + F.lit(damping) * F.col("total") / F.lit(grand)
+    ranks = checkpointed(totals.select(F.col("src").alias("node"), start.cast("double").alias("rank")))
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
         incoming = (
             out.join(ranks, out["src"] == ranks["node"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
-        new = incoming.select(
+        updated = incoming.select(
             F.col("dst").alias("node"), (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank")
-        ).checkpoint()
-        delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), "node")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")))
-            .first()[0]
         )
-        ranks = new
+        # Keep the previous rank beside the new one so convergence is read from the checkpoint.
+        paired = checkpointed(updated.join(ranks.withColumnRenamed("rank", "old"), "node"))
+        delta = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
+        ranks = paired.select("node", "rank")
         if delta is not None and delta < rel_tol:
             break
-    return ranks
+    return ranks.withMetadata("rank", {"rounds": rounds})

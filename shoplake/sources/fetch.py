@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.ranking import lower_count
-from shoplake.session import shared_dir
+from shoplake.session import checkpointed
 from shoplake.sources.feed import PAGE_SIZE, parse_pages
 
 LOG_SCHEMA = (
@@ -113,15 +113,14 @@ def fetch_requests(spark: SparkSession, transport: Transport, log_path: str, req
     the same scan, and Spark would reuse the older one's results. The requests are
     checkpointed first so that their plan holds no scan of the log either.
     """
-    shared_dir(spark)
-    requests = requests.checkpoint()
+    requests = checkpointed(requests)
     for _ in range(max_attempts):
         usable = parse_pages(read_log(spark, log_path)).where(F.col("usable")).select("run_id", "request_skip").distinct()
         pending = requests.join(usable, ["run_id", "request_skip"], "left_anti")
         if pending.isEmpty():
             return
         keyed = pending.withColumn("_key", F.col("run_id") * (1 << 31) + F.col("request_skip"))
-        ordered = lower_count(keyed, "_key", "seq").drop("_key").checkpoint()
+        ordered = checkpointed(lower_count(keyed, "_key", "seq").drop("_key"))
         _append(spark, log_path, transport, ordered, _next_fetch_id(spark, log_path))
 
 

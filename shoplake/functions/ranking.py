@@ -90,3 +90,34 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets:
         F.greatest(F.col("_in"), F.col("_before"))
     )
     return rows.withColumn(out, best).drop("_b", "_in", "_before")
+
+
+def lower_counts(df: DataFrame, key: str, measures: list[str], buckets: int = 64) -> DataFrame:
+    """``lower_count`` for several measures in one pass: adds ``<measure>_lower`` for each.
+
+    Rows are unpivoted to (measure, value) pairs, collapsed to distinct pairs with their
+    multiplicity, ranked per (measure, bucket) and pivoted back per ``key`` (which must be
+    unique in ``df``). Measures must be non-null and of one integral type.
+    """
+    bounds = quantile_bounds_many(df, measures, buckets)
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("_m"), F.col(m).cast("long").alias("_v")) for m in measures]))
+    long = df.select(key, pairs.alias("_p")).select(key, "_p._m", "_p._v")
+    counts = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = None
+    for m in measures:
+        b = bucket_of(F.col("_v"), bounds[m])
+        bucket = F.when(F.col("_m") == m, b) if bucket is None else bucket.when(F.col("_m") == m, b)
+    counts = counts.withColumn("_b", bucket)
+    in_bucket = Window.partitionBy("_m", "_b").orderBy("_v")
+    counts = counts.withColumn("_in", F.sum("_n").over(in_bucket) - F.col("_n"))
+    # At most ``buckets`` rows per measure: a window per measure over them is cheap.
+    per_bucket = counts.groupBy("_m", "_b").agg(F.sum("_n").alias("_bn"))
+    offsets = per_bucket.withColumn(
+        "_off",
+        F.sum("_bn").over(Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_bn"),
+    ).select("_m", "_b", "_off")
+    ranked = counts.join(F.broadcast(offsets), ["_m", "_b"]).select("_m", "_v", (F.col("_off") + F.col("_in")).alias("_lower"))
+    lowered = long.join(ranked, ["_m", "_v"]).groupBy(key).agg(
+        *[F.max(F.when(F.col("_m") == m, F.col("_lower"))).alias(f"{m}_lower") for m in measures]
+    )
+    return df.join(lowered, key)

@@ -1,6 +1,6 @@
 import random
 
-from shoplake.functions.ranking import lower_count, max_before
+from shoplake.functions.ranking import lower_count, lower_counts, max_before
 
 
 def test_lower_count_brute_force(spark):
@@ -20,3 +20,13 @@ def test_max_before_brute_force(spark):
     got = sorted((r.k, r.v, r.prior) for r in max_before(df, "k", "v", "prior", buckets=7).collect())
     expected = sorted((k, v, max((w for j, w in rows if j < k), default=None)) for k, v in rows)
     assert got == expected
+
+
+def test_lower_counts_brute_force(spark):
+    rnd = random.Random(8)
+    # Made-up measures: a heavily repeated value in each, plus a wide spread.
+    rows = [(i, rnd.choice([1, 1, 1, 2, 3, rnd.randint(0, 40)]), rnd.randint(-1000, 1000)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "k long, a long, b long").repartition(4)
+    got = {r.k: (r.a_lower, r.b_lower) for r in lower_counts(df, "k", ["a", "b"], buckets=6).collect()}
+    for k, a, b in rows:
+        assert got[k] == (sum(1 for _, x, _ in rows if x < a), sum(1 for _, _, y in rows if y < b))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.details import checked_records, latest_details
 from shoplake.operators.load import cast_to_spec
-from shoplake.operators.quality import row_flags
+from shoplake.operators.quality import first_broken_rule, row_flags
 from shoplake.operators.warehouse import Warehouse
 from shoplake.schema import CSV_TABLES, SHOP_TABLES, SPECS
 from shoplake.sources.csv import csv_scan_by_name
@@ -117,13 +117,7 @@ def split_staged(spark: SparkSession, path: str, spec) -> DataFrame:
     """Distinct typed rows (with ``copies``) read back from staging, each with its first broken rule or null."""
     distinct = spark.read.parquet(path)
     flagged = row_flags(distinct, spec, None)
-    rule = (
-        F.when(F.col("_null"), "not_null")
-        .when(F.col("_domain"), "domain")
-        .when(F.col("_key"), "primary_key")
-        .when(F.col("_unique"), "unique")
-    )
-    return flagged.select(*distinct.columns, rule.alias("rule"))
+    return flagged.select(*distinct.columns, first_broken_rule().alias("rule"))
 
 
 # ---------------------------------------------------------------------- run_all

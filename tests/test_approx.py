@@ -1,5 +1,3 @@
-from decimal import Decimal
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -11,7 +11,7 @@ from shoplake.operators.details import FeedRejected
 from shoplake.operators.load import TYPED_LOAD_SQL, assign_ids, column_defaults, typed_load_job
 from shoplake.operators.warehouse import Warehouse
 from shoplake.plans.pipeline import ROW_COUNT_AUDIT_SQL, LoadRejected, manifest_load, row_count_audit_job, run_all, run_all_with_quarantine
-from shoplake.schema import CSV_TABLES, SPECS
+from shoplake.schema import SPECS
 from shoplake.sources.csv import csv_scan_by_name
 from shoplake.sources.fetch import function_transport, paged_fetch, read_log, resume_fetch
 from tests.oracle import assert_same_rows

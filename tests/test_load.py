@@ -217,3 +217,31 @@ def test_resume_fetches_only_missing_pages(spark):
     after = sorted((r.fetch_id, r.request_skip, r.http_status) for r in read_log(spark, log).collect())
     assert after[: len(before)] == before  # old pages untouched
     assert [(s, status) for _, s, status in after[len(before) :]] == [(60, 200)]
+
+
+def test_bucketed_warehouse_joins_without_shuffle(spark, sf001):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from shoplake.plans.reports import order_reconciliation
+
+    wh = Warehouse(spark, f"b_{uuid.uuid4().hex[:8]}", scratch(spark, "wh"), buckets=8)
+    wh.define_tables()
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    items = spark.read.parquet(f"{sf001}/order_items.parquet")
+    wh.full_refresh("shop_orders", orders)
+    wh.full_refresh("order_items", items.where(F.col("id") % 2 == 0))
+    wh.bulk_append("order_items", items.where(F.col("id") % 2 != 0))
+    result = order_reconciliation(wh.table("shop_orders"), wh.table("order_items"))
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, order_reconciliation(orders, items).collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            order_reconciliation(wh.table("shop_orders"), wh.table("order_items")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Exchange" not in buffer.getvalue()

@@ -7,12 +7,34 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "shoplake", **conf: str) -> SparkSession:
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan settings for jobs reading about ``input_bytes`` of Parquet.
+
+    Shuffles start with enough partitions for ~``target_partition_bytes`` each at the
+    input's size (adaptive execution then coalesces small ones), scans split files at
+    the same size, and a partition counts as skewed at four times the target.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
+def build_session(
+    master: str | None = None, app_name: str = "shoplake", input_bytes: int | None = None, **conf: str
+) -> SparkSession:
     """Create (or reuse) a session with settings suited to these jobs.
 
     Adaptive execution stays on so joins switch to broadcast only when the runtime
     size of a side is below ``spark.sql.autoBroadcastJoinThreshold`` and skewed join
-    partitions (hot products, the guest user) are split.
+    partitions (hot products, the guest user) are split. ``input_bytes`` sizes the
+    shuffles (see ``sizing_conf``); explicit ``conf`` entries win.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +46,8 @@ def build_session(master: str | None = None, app_name: str = "shoplake", **conf:
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
+    if input_bytes:
+        defaults.update(sizing_conf(input_bytes))
     defaults.update(conf)
     for key, value in defaults.items():
         builder = builder.config(key, value)

@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-def sizing_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+def sizing_conf(
+    input_bytes: int,
+    target_partition_bytes: int = TARGET_PARTITION_BYTES,
+    shuffled_fraction: float = 0.25,
+    max_partitions: int = 50_000,
+) -> dict[str, str]:
     """Shuffle and scan settings for jobs reading about ``input_bytes`` of Parquet.
 
-    Shuffles start with enough partitions for ~``target_partition_bytes`` each at the
-    input's size (adaptive execution then coalesces small ones), scans split files at
-    the same size, and a partition counts as skewed at four times the target.
+    Shuffles carry pruned columns and partial aggregates, so they are sized for
+    ``shuffled_fraction`` of the input at ~``target_partition_bytes`` per partition,
+    capped at ``max_partitions`` to keep the map-by-reduce block count manageable
+    (adaptive execution coalesces small partitions and splits skewed ones). Scans
+    split files at the target size; a partition counts as skewed at four times it.
     """
-    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    wanted = -(-int(input_bytes * shuffled_fraction) // target_partition_bytes)
+    partitions = min(max_partitions, max(200, wanted))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

@@ -32,6 +32,10 @@ FEED_FIELDS = ("id", "stock", "rating", "weight")
 Transport = Callable[[DataFrame], DataFrame]
 
 
+class FeedChanged(RuntimeError):
+    """The feed reported different totals within one pass, so its pages do not form one snapshot."""
+
+
 def http_page_fetcher(base_url: str, fields=FEED_FIELDS, timeout: float = 30.0) -> Callable[[int, int], tuple[int, str]]:
     """GET one page: ``base_url?limit=..&skip=..&select=..``; returns (status, body). Network errors give 599."""
 
@@ -153,7 +157,11 @@ def paged_fetch(
     if n_pages > 1:
         rest = spark.range(1, n_pages).select((F.col("id") * page_size).alias("request_skip"))
         fetch_requests(spark, transport, log_path, _requests(spark, run_id, rest, page_size), max_attempts)
-    return read_log(spark, log_path).where(F.col("run_id") == run_id)
+    fetched = read_log(spark, log_path).where(F.col("run_id") == run_id)
+    totals = parse_pages(fetched).where(F.col("usable")).agg(F.count_distinct("total_text")).first()[0]
+    if totals > 1:
+        raise FeedChanged(f"run {run_id}: the feed's total changed between pages; pages are kept in the log")
+    return fetched
 
 
 def resume_fetch(spark: SparkSession, transport: Transport, log_path: str, max_attempts: int = 3) -> DataFrame:

@@ -245,3 +245,27 @@ def test_bucketed_warehouse_joins_without_shuffle(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "Exchange" not in buffer.getvalue()
+
+
+@pytest.mark.parametrize("total,requests", [(0, 1), (30, 1), (31, 2), (194, 7)])
+def test_request_count_follows_total(spark, total, requests):
+    catalog = [{"id": i} for i in range(1, total + 1)]
+
+    def service(skip, limit):
+        return 200, json.dumps({"products": catalog[skip : skip + limit], "total": total})
+
+    log = scratch(spark, "log")
+    rows = paged_fetch(spark, function_transport(service, max_parallel=2), log).collect()
+    assert len(rows) == requests
+    assert sorted(r.request_skip for r in rows) == [30 * i for i in range(requests)]
+
+
+def test_changed_total_is_an_error(spark):
+    from shoplake.sources.fetch import FeedChanged
+
+    def shifting(skip, limit):
+        # Made-up stand-in for a feed that grows while it is being read.
+        return 200, json.dumps({"products": [{"id": skip + 1}], "total": 40 if skip == 0 else 41})
+
+    with pytest.raises(FeedChanged):
+        paged_fetch(spark, function_transport(shifting, max_parallel=1), scratch(spark, "log"))

@@ -26,7 +26,6 @@ from shoplake.sources.tables import read_table
 OK, EMPTY = "[OK]", "[EMPTY]"
 QUARANTINE = "quarantine"
 QUARANTINE_DDL = "table_name string, row_key string, rule string, copies bigint"
-AUDIT_SCHEMA = "table_name string, row_count bigint, status string"
 
 
 class LoadRejected(RuntimeError):

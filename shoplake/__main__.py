@@ -2,7 +2,7 @@
 
     python -m shoplake list
     python -m shoplake run stockout_risk --root /data/shop --output /out/stockout_risk
-    spark-submit --py-files shoplake.zip -m shoplake run revenue_by_month --root ... --show 20
+    spark-submit --py-files shoplake.zip shoplake/__main__.py run revenue_by_month --root ... --show 20
 
 ``--root`` is the folder holding one ``<table>.parquet`` per shop table. Results are
 written as Parquet to ``--output`` (refusing to overwrite) or printed with ``--show``.

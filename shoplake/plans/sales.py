@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.money import MONEY, from_cents, line_cents
+from shoplake.functions.money import MONEY, cents, from_cents, line_cents
 from shoplake.functions.ranking import max_before, top_k_per_group
 from shoplake.functions.text import fold
 from shoplake.plans.common import lines_by_order, lines_by_product, with_copies
@@ -604,3 +604,42 @@ SELECT category_id, count(*) AS lines, count(*) FILTER (WHERE below) AS discount
        avg(discount) FILTER (WHERE below) AS mean_discount, max(discount) FILTER (WHERE below) AS max_discount
 FROM j GROUP BY category_id
 """
+
+
+# ------------------------------------------------------------------ refunds_by_month
+def refunds_by_month(orders: DataFrame) -> DataFrame:
+    """Per month of the order date: refund rows (negative header totals), their amount,
+    the month's positive header revenue and the refunded share of it."""
+    dated = orders.where(F.col("order_date").isNotNull())
+    c = cents(F.col("total_amount"))
+    per_month = dated.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count(F.when(c < 0, 1)).alias("refund_orders"),
+        F.coalesce(F.sum(F.when(c < 0, c)), F.lit(0)).alias("refund_cents"),
+        F.coalesce(F.sum(F.when(c > 0, c)), F.lit(0)).alias("gross_cents"),
+    )
+    return per_month.select(
+        "year",
+        "month",
+        "refund_orders",
+        from_cents(F.col("refund_cents")).alias("refund_amount"),
+        from_cents(F.col("gross_cents")).alias("gross_revenue"),
+        F.when(F.col("gross_cents") > 0, -F.col("refund_cents") / F.col("gross_cents")).alias("refund_share"),
+    )
+
+
+def refunds_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    (orders,) = read_tables(spark, root, "shop_orders")
+    return refunds_by_month(orders)
+
+
+REFUNDS_BY_MONTH_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) FILTER (WHERE total_amount < 0) AS refund_orders,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS DECIMAL(38,2)) AS refund_amount,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0) AS DECIMAL(38,2)) AS gross_revenue,
+       CASE WHEN coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0) > 0
+            THEN -CAST(coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0) AS DOUBLE)
+                 / CAST(sum(total_amount) FILTER (WHERE total_amount > 0) AS DOUBLE) END AS refund_share
+FROM shop_orders WHERE order_date IS NOT NULL
+GROUP BY 1, 2
+"""

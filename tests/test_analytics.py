@@ -22,6 +22,7 @@ CASES = {
     "late_arriving_orders": (s.late_arriving_orders_job, s.LATE_ARRIVING_ORDERS_SQL),
     "discount_depth_by_category": (s.discount_depth_by_category_job, s.DISCOUNT_DEPTH_BY_CATEGORY_SQL),
     "signup_to_first_order": (c.signup_to_first_order_job, c.SIGNUP_TO_FIRST_ORDER_SQL),
+    "refunds_by_month": (s.refunds_by_month_job, s.REFUNDS_BY_MONTH_SQL),
     "customer_lifetime_value": (c.customer_lifetime_value_job, c.CUSTOMER_LIFETIME_VALUE_SQL),
     "cohort_retention": (c.cohort_retention_job, c.COHORT_RETENTION_SQL),
     "rfm_segments": (c.rfm_segments_job, c.RFM_SEGMENTS_SQL),

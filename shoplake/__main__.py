@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--master", help="Spark master, e.g. local[*]; default from spark-submit")
+    run.add_argument("--input-bytes", type=int, help="approximate input size, to size shuffles (see sizing_conf)")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from shoplake.session import build_session
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, input_bytes=args.input_bytes)
     result = jobs[args.job](spark, args.root)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -20,37 +20,31 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node with an edge; component is the smallest node id it connects to.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest
-    label among itself and its neighbours, then the label of that label. Rounds stop
-    when no label changes (checked with one small aggregate per round).
+    Alternating stars: a large star hangs every larger neighbour of a node onto the smallest
+    node around it, a small star does so with the smaller neighbours. Both keep components
+    whole, and whole parts merge each round, so long chains fold in a logarithmic number of
+    rounds. It ends when a round changes no edge, and only then.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    e = checkpointed(undirected(edges))
-    labels = e.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    labels = checkpointed(labels)
-    for _ in range(max_rounds):
-        neighbour = e.join(labels, e["dst"] == labels["node"]).select(e["src"].alias("node"), "label")
-        hop = neighbour.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        target = hop.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = checkpointed(
-            hop.join(target, hop["label"] == target["t_node"], "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
-            )
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    e = undirected(edges).where(F.col("src") > F.col("dst"))
+    e, before = checkpointed(e), None
+    while True:
+        both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        near = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+        large = both.join(near, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), "low")
+        large = large.unionByName(near.where(F.col("src") > F.col("low"))).distinct()
+        low = large.groupBy("src").agg(F.min("low").alias("least"))
+        small = large.join(low, "src").select(F.col("low").alias("src"), F.col("least").alias("dst"))
+        small = small.unionByName(low.select("src", F.col("least").alias("dst"))).where(F.col("src") > F.col("dst"))
+        e = checkpointed(small.distinct())
+        state = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.crc32(F.concat_ws(",", "src", "dst")))).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+    roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return e.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
 
 
 def weighted_pagerank(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.llm import bpe, exact_dedup, mixing, quality
+from shoplake.llm import bpe, exact_dedup, mixing, quality, similar
 from shoplake.llm.storage import saved
 from shoplake.sources.tables import read_table
 
@@ -20,6 +20,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return similar.drop_similar(docs)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn so that each source has its share of the words; some are drawn twice."""
     return mixing.mix_sources(docs)
@@ -33,6 +38,7 @@ def tokenised(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 STAGES = [
     ("good_documents", good_documents),
     ("without_copies", without_copies),
+    ("without_near_copies", without_near_copies),
     ("mixed", mixed),
     ("tokenised", tokenised),
 ]

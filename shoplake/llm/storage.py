@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 
 from shoplake.session import new_work_dir
 
+#: Spark then deletes a query's shuffle files as soon as the query has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
 
-    Cuts the lineage, outlives lost executors, and lets Spark plan with the true size.
+    Cuts the lineage, outlives lost executors, lets Spark plan with the true size, and frees the
+    disks of the shuffles that led to it.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, new_work_dir(df.sparkSession, purpose)
+    before = conf.get(CLEAN_UP)
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,10 +6,11 @@ words to its last 12. The passages that documents share are paths in that graph:
 1. Windows are listed by their lowest run of four words, which a repeated window has in common
    with its copies. Windows whose lowest run stands in one document only are left out here.
 2. The other windows become edges with their documents and successors. An edge that is always
-   followed by the same next one, which follows nothing else, is joined to it. Pointer jumping
-   compacts such unbranched paths into their first edge, however long they are.
-3. The places of first edges in the documents give the repeated spans: a path runs on in full
-   wherever it begins.
+   followed by the same next one, which follows nothing else, is joined to it; the coordinates
+   in the first document that holds them put the edges of such an unbranched path in order, and
+   it is compacted into its first edge.
+3. A join with the places of first edges gives the repeated spans of all documents: a path runs
+   on in full wherever it begins.
 
 Only hashes, places and lengths are shuffled, apart from one pass of the texts to the places of
 shared windows and one to the spans to be removed.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.storage import saved
@@ -98,41 +99,23 @@ def edges_at(docs: DataFrame, window: int) -> DataFrame:
 def compacted(edges: DataFrame) -> DataFrame:
     """(head, length, first_doc): the unbranched paths of the edges that several documents hold.
 
-    ``edges`` has a row for each place: edge, next (null where none follows), doc_id.
+    ``edges`` has a row for each place: edge, next (null where none follows), doc_id, first. Two
+    edges are joined where one is always followed by the other and both have as many places.
+    Such a path stands in one piece in the first document that holds it, so the places there
+    put its edges in order.
     """
     known = edges.groupBy("edge").agg(
         F.count(F.lit(1)).alias("places"), F.count("next").alias("followed"), F.min("next").alias("next"),
         F.max("next").alias("last"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+        F.min_by("first", "doc_id").alias("place"),
     )
-    known = saved(known.where("first_doc < last_doc"), "edges")
-    always = known.where("followed = places and next = last").select(
-        F.col("next").alias("edge"), F.col("edge").alias("up"), F.col("places").alias("before")
-    )
-    joined = known.join(always, "edge", "left").where("before is null or before = places")
-    # An edge has at most one predecessor that occurs as often as itself.
-    only = joined.select("edge", "up", F.when(F.col("up").isNotNull(), 1).otherwise(0).alias("hops"))
-    heads = known.join(only.where("hops = 1").select("edge"), "edge", "left_anti")
-    steps = saved(only.where("hops = 1"), "paths")
-    ended = []
-    while not steps.isEmpty():
-        further = steps.select(F.col("edge").alias("up"), F.col("up").alias("_up"), F.col("hops").alias("_hops"))
-        jumped = steps.join(further, "up", "left")
-        jumped = saved(
-            jumped.select(
-                "edge", F.coalesce("_up", "up").alias("up"), (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
-                F.col("_up").isNull().alias("ended"),
-            ),
-            "paths",
-        )
-        if jumped.where("not ended").isEmpty():
-            ended.append(jumped)
-            break
-        steps = jumped.drop("ended")
-    paths = heads.select(F.col("edge").alias("head"), "first_doc")
-    if not ended:
-        return paths.withColumn("length", F.lit(1))
-    length = ended[0].groupBy("up").agg((F.max("hops") + 1).alias("length")).withColumnRenamed("up", "head")
-    return paths.join(length, "head", "left").withColumn("length", F.coalesce("length", F.lit(1)))
+    known = known.where("first_doc < last_doc").withColumn("always", F.expr("if(followed = places and next = last, next, null)"))
+    along = Window.partitionBy("first_doc").orderBy("place")
+    before = lambda column: F.lag(column).over(along)
+    joined = (before("always") == F.col("edge")) & (before("places") == F.col("places")) & (before("place") == F.col("place") - 1)
+    marked = known.withColumn("starts", F.when(joined, 0).otherwise(1)).withColumn("path", F.sum("starts").over(along))
+    heads = F.max(F.when(F.col("starts") == 1, F.col("edge")))  # each path has one edge that starts it
+    return marked.groupBy("first_doc", "path").agg(heads.alias("head"), F.count(F.lit(1)).alias("length")).drop("path")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:

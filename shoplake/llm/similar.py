@@ -20,15 +20,15 @@ documents of different groups. No link is lost, and no group is ever expanded in
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.storage import saved
+from shoplake.llm.storage import discard, saved
 from shoplake.llm.words import WordHasher, encoded, mix, slices
 from shoplake.operators.graph import connected_components
 from shoplake.sources.tables import read_table
@@ -96,7 +96,7 @@ def light_boundary(frequencies: np.ndarray, sizes: np.ndarray, percent: int) ->
     singles = [s - fewest_common(s, percent) + 1 for s in range(len(sizes))]
 
     def cost(boundary: int) -> float:
-        pairs = sum(sizes[s] * comb(singles[s] + 1, 2) for s in range(2, boundary + 1))
+        pairs = sum(sizes[s] * math.comb(singles[s] + 1, 2) for s in range(2, boundary + 1))
         lists = sum(sizes[s] * singles[s] for s in range(1, len(sizes)) if 100 * s >= percent * (boundary + 1))
         return pairs + lists * (1 + scan)
 
@@ -136,20 +136,26 @@ def listings(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(list_keys, f"doc_id {kind}, n_shingles long, keys array<long>")
 
 
-def sets_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of every row of ``docs``."""
+def sets_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(pivot, doc_id, again, shingles): the set of every member and pivot of ``pairs`` (pivot, doc_id, again)."""
+    own = pairs.select("pivot", F.col("pivot").alias("doc_id"), F.lit(False).alias("again")).distinct()
+    places = pairs.unionByName(own).groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "again")).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
         for batch in batches:
             found = array_column(list(shingle_sets(encoded(batch.column("text")), hasher)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], ["doc_id", "shingles"])
+            columns = [batch.column("doc_id"), batch.column("places"), found]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "places", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, places array<struct<pivot: {kind}, again: boolean>>, shingles array<long>"
+    sets = docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(run, schema)
+    return sets.select("doc_id", F.explode("places").alias("at"), "shingles").select("at.pivot", "doc_id", "at.again", "shingles")
 
 
-def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (pivot, doc_id) with ``linked`` and the lists in which unmatched members meet again.
+def compared(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (pivot, doc_id) with ``linked`` and the lists in which unmatched members meet again.
 
     With p elements in the pivot, a added and d removed ones in a member, the member matches if
     its distance 100 d + percent * a is at most (100 - percent) * p. Two members of which one
@@ -157,8 +163,8 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one that does not match this is at least its excess over the bound / 100, and for one that
     does, its distance / (100 + percent); it is enough to list the other differences and one more.
     """
-    pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("centre"))
-    both = pairs.join(sets, "doc_id").join(pivots, "pivot")
+    centres = sets.where("doc_id = pivot").select("pivot", F.col("shingles").alias("centre"))
+    both = sets.where("doc_id <> pivot").join(centres, "pivot")
     both = both.withColumn("added", F.sort_array(F.array_except("shingles", "centre")))
     both = both.withColumn("removed", F.sort_array(F.array_except("centre", "shingles")))
     far, bound = 100 * F.size("removed") + percent * F.size("added"), (100 - percent) * F.size("centre")
@@ -177,12 +183,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     to. Documents without words are linked with nothing. Rows that repeat a doc_id count as one
     document with the links of each; a null doc_id has no links and stays null.
     """
-    listed = saved(listings(docs, percent), "listings")
-    members = listed.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
-    lists = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = saved(members.join(lists.select("key"), "key"), "members")
-    candidates = members.select("doc_id").distinct()
-    sets = saved(sets_of(docs.join(candidates, "doc_id", "left_semi")), "shingles")
+    keyed = saved(listings(docs, percent), "listings")
+    listed = saved(keyed.select("doc_id", "n_shingles"), "sizes")
+    members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    together = saved(members.join(shared_lists(members), "key"), "members")
+    discard(keyed)
+    # Similar sets are of similar size: split each list into classes of size, two for each member.
+    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9)
+    split = together.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
+    split = split.select("doc_id", F.xxhash64("key", "size_class").alias("key"))
+    members = saved(split.join(shared_lists(split), "key"), "members")
+    discard(together)
     links, groups, turn = None, None, 0
     while not members.isEmpty():
         if groups is None:
@@ -192,19 +203,27 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             members = members.join(size, "key")
             pairs = pairs_through_pivots(members.where(F.col("size") > SHORT), turn)
             pairs = pairs.unionByName(pairs_in_full(members.where(F.col("size") <= SHORT))).distinct()
-        found = saved(compared(pairs, sets, percent), "compared")
+        sets = saved(sets_at_pivots(pairs, docs), "shingles")
+        found = saved(compared(sets, percent), "compared")
+        discard(sets)
         new = found.where("linked").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
         links = new if links is None else links.unionByName(new)
         groups = saved(connected_components(links), "groups")
         members = saved(unsettled(found.where("again"), groups), "members")
         turn += 1
-    result = listed.select("doc_id", "n_shingles")
+    result = listed
     if groups is None:
         return result.withColumn("component_id", F.col("doc_id"))
     result = result.join(groups, result["doc_id"] == groups["node"], "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def shared_lists(members: DataFrame) -> DataFrame:
+    """Keys of the lists that hold several documents."""
+    ends = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return ends.where("low < high").select("key")
+
+
 def pairs_through_pivots(members: DataFrame, turn: int) -> DataFrame:
     """(pivot, doc_id, again): each member of a list with one of them, another in each turn."""
     chance = F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")

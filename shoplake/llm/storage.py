@@ -8,6 +8,8 @@ from shoplake.session import new_work_dir
 
 #: Spark then deletes a query's shuffle files as soon as the query has ended.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders made in this run, by the table read from them.
+MADE: dict[int, str] = {}
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -23,4 +25,12 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(CLEAN_UP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    MADE[id(table)] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``saved`` returned in this run, once nothing reads it any more."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(MADE.pop(id(table)))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

@@ -13,9 +13,8 @@ element frequencies of the whole corpus.
 A list may hold a third of all documents, so its members are not paired with each other. Each
 is compared with one member, the pivot. Two members that both match the pivot are in one group
 already. Any other two can only match if they differ from the pivot in common elements, so
-they meet again in much shorter lists of such differences. Those lists are compared in full
-where they are short and through another pivot where they are long, as far as they hold
-documents of different groups. No link is lost, and no group is ever expanded into all its pairs.
+they meet again in much shorter lists of such differences, and are compared there as far as they
+are still in different groups. No link is lost, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -39,8 +38,6 @@ PERCENT = 80
 COUNTERS = 1 << 18
 #: Largest size that the boundary between light and heavy sets may take.
 LIGHTEST = 64
-#: Lists of differences up to this length are compared in full.
-SHORT = 100
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, k: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -137,9 +134,9 @@ def listings(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def sets_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """(pivot, doc_id, again, shingles): the set of every member and pivot of ``pairs`` (pivot, doc_id, again)."""
-    own = pairs.select("pivot", F.col("pivot").alias("doc_id"), F.lit(False).alias("again")).distinct()
-    places = pairs.unionByName(own).groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "again")).alias("places"))
+    """(pivot, doc_id, shingles): the set of every member and pivot of ``pairs`` (pivot, doc_id)."""
+    own = pairs.select("pivot", F.col("pivot").alias("doc_id")).distinct()
+    places = pairs.unionByName(own).groupBy("doc_id").agg(F.collect_list("pivot").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
@@ -149,30 +146,52 @@ def sets_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "places", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, places array<struct<pivot: {kind}, again: boolean>>, shingles array<long>"
+    schema = f"doc_id {kind}, places array<{kind}>, shingles array<long>"
     sets = docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(run, schema)
-    return sets.select("doc_id", F.explode("places").alias("at"), "shingles").select("at.pivot", "doc_id", "at.again", "shingles")
+    return sets.select(F.explode("places").alias("pivot"), "doc_id", "shingles")
 
 
 def compared(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (pivot, doc_id) with ``linked`` and the lists in which unmatched members meet again.
+    """(pivot, doc_id, differences, far, bound): how each member differs from its pivot.
 
     With p elements in the pivot, a added and d removed ones in a member, the member matches if
-    its distance 100 d + percent * a is at most (100 - percent) * p. Two members of which one
-    does not match need (both distances - that bound) / (100 + percent) common differences. For
-    one that does not match this is at least its excess over the bound / 100, and for one that
-    does, its distance / (100 + percent); it is enough to list the other differences and one more.
+    ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p.
     """
     centres = sets.where("doc_id = pivot").select("pivot", F.col("shingles").alias("centre"))
     both = sets.where("doc_id <> pivot").join(centres, "pivot")
-    both = both.withColumn("added", F.sort_array(F.array_except("shingles", "centre")))
-    both = both.withColumn("removed", F.sort_array(F.array_except("centre", "shingles")))
-    far, bound = 100 * F.size("removed") + percent * F.size("added"), (100 - percent) * F.size("centre")
-    both = both.withColumn("linked", far <= bound)
-    needed = F.greatest(F.lit(1), F.ceil(F.when(F.col("linked"), far / (100 + percent)).otherwise((far - bound) / 100)))
-    differences = F.concat("added", "removed")
-    listed = F.slice(differences, F.lit(1), F.greatest(F.lit(0), F.size(differences) - needed + 1).cast("int"))
-    return both.select("pivot", "doc_id", "again", "linked", F.transform(listed, lambda x: F.xxhash64("pivot", x)).alias("keys"))
+    added, removed = F.sort_array(F.array_except("shingles", "centre")), F.sort_array(F.array_except("centre", "shingles"))
+    both = both.select("pivot", "doc_id", F.size("centre").alias("size"), added.alias("added"), removed.alias("removed"))
+    far, bound = 100 * F.size("removed") + percent * F.size("added"), (100 - percent) * F.col("size")
+    return both.select("pivot", "doc_id", F.concat("added", "removed").alias("differences"), far.alias("far"), bound.alias("bound"))
+
+
+def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): links between members of one pivot that are in different groups.
+
+    Two members match if (100 + percent) * common differences >= the sum of their distances -
+    bound. As one of them does not match the pivot, the other needs at least its distance / (100 +
+    percent) common differences, and the one that does not match its excess over the bound / 100.
+    So it is enough to meet in the lists of all other differences and one more.
+    """
+    least = F.when(F.col("far") <= F.col("bound"), F.col("far") / (100 + percent)).otherwise((F.col("far") - F.col("bound")) / 100)
+    listed = F.size("differences") - F.greatest(F.lit(1), F.ceil(least)) + 1
+    members = found.select(
+        "pivot", "doc_id", "far", "bound", F.size("differences").alias("size"),
+        F.explode(F.slice("differences", F.lit(1), F.greatest(F.lit(0), listed).cast("int"))).alias("element"),
+    )
+    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").drop("node")
+    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
+    lists = grouped.groupBy("pivot", "element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    grouped = grouped.join(lists.where("low < high").select("pivot", "element"), ["pivot", "element"])
+    a, b = grouped.alias("a"), grouped.alias("b")
+    near = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.element") == F.col("b.element"))
+    near &= F.col("a.component") < F.col("b.component")
+    excess = F.col("a.far") + F.col("b.far") - F.col("a.bound")
+    near &= (100 + percent) * F.least("a.size", "b.size") >= excess
+    pairs = a.join(b, near).select("a.pivot", F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"), excess.alias("excess"))
+    side = lambda name: found.select("pivot", F.col("doc_id").alias(name), F.col("differences").alias(f"of_{name}"))
+    met = pairs.distinct().join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
+    return met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess")).select("src", "dst")
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -194,27 +213,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     split = split.select("doc_id", F.xxhash64("key", "size_class").alias("key"))
     members = saved(split.join(shared_lists(split), "key"), "members")
     discard(together)
-    links, groups, turn = None, None, 0
-    while not members.isEmpty():
-        if groups is None:
-            pairs = pairs_through_pivots(members, turn)
-        else:
-            size = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-            members = members.join(size, "key")
-            pairs = pairs_through_pivots(members.where(F.col("size") > SHORT), turn)
-            pairs = pairs.unionByName(pairs_in_full(members.where(F.col("size") <= SHORT))).distinct()
-        sets = saved(sets_at_pivots(pairs, docs), "shingles")
-        found = saved(compared(sets, percent), "compared")
-        discard(sets)
-        new = found.where("linked").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
-        links = new if links is None else links.unionByName(new)
-        groups = saved(connected_components(links), "groups")
-        members = saved(unsettled(found.where("again"), groups), "members")
-        turn += 1
-    result = listed
-    if groups is None:
-        return result.withColumn("component_id", F.col("doc_id"))
-    result = result.join(groups, result["doc_id"] == groups["node"], "left")
+    pivots = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+    pairs = members.join(pivots, "key").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
+    sets = saved(sets_at_pivots(pairs, docs), "shingles")
+    found = saved(compared(sets, percent), "compared")
+    discard(sets)
+    links = found.where("far <= bound").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
+    groups = saved(connected_components(links), "groups")
+    others = saved(links_beside_pivots(found, groups, percent), "links")
+    stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    groups = connected_components(stars.unionByName(others))
+    result = listed.join(groups, listed["doc_id"] == groups["node"], "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -224,30 +233,6 @@ def shared_lists(members: DataFrame) -> DataFrame:
     return ends.where("low < high").select("key")
 
 
-def pairs_through_pivots(members: DataFrame, turn: int) -> DataFrame:
-    """(pivot, doc_id, again): each member of a list with one of them, another in each turn."""
-    chance = F.struct(F.xxhash64(F.lit(turn), "doc_id"), "doc_id")
-    pivots = members.groupBy("key").agg(F.min(chance)["doc_id"].alias("pivot"))
-    pairs = members.join(pivots, "key").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
-    return pairs.withColumn("again", F.lit(True))
-
-
-def pairs_in_full(members: DataFrame) -> DataFrame:
-    """(pivot, doc_id, again): all pairs of a list that are in different groups."""
-    other = members.select("key", F.col("doc_id").alias("pivot"), F.col("component").alias("_component"))
-    pairs = members.join(other, "key").where(F.col("_component") < F.col("component"))
-    return pairs.select("pivot", "doc_id").distinct().withColumn("again", F.lit(False))
-
-
-def unsettled(found: DataFrame, groups: DataFrame) -> DataFrame:
-    """(doc_id, component, key) of the new lists that hold documents of different groups."""
-    members = found.select("doc_id", F.explode("keys").alias("key"))
-    grouped = members.join(groups, members["doc_id"] == groups["node"], "left")
-    grouped = grouped.select("doc_id", "key", F.coalesce("component", "doc_id").alias("component"))
-    lists = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return grouped.join(lists.where("low < high").select("key"), "key").select("doc_id", "component", "key")
-
-
 def similar_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return similar_groups(read_table(spark, root, "documents"))
 

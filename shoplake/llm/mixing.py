@@ -108,7 +108,7 @@ def plan_mix(
     targets = source_targets(per_source, weights, share, most).withColumnRenamed("source", "_source")
     queued = served.join(targets, served["source"].eqNullSafe(targets["_source"])).drop("_source", "range")
     finish = [
-        F.coalesce((F.col("served") + i * F.col("source_size")) / F.col("target"), F.lit(0.0)) for i in range(most)
+        F.coalesce(F.try_divide(F.col("served") + i * F.col("source_size"), F.col("target")), F.lit(0.0)) for i in range(most)
     ]
     queued = saved(queued.withColumn("finish", F.array(*finish)), "mixing")
 

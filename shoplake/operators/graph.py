@@ -83,6 +83,8 @@ def weighted_pagerank(
         paired = checkpointed(updated.join(ranks.withColumnRenamed("rank", "old"), "node"))
         delta = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
         ranks = paired.select("node", "rank")
-        if delta is not None and delta < rel_tol:
+        if delta is None or delta < rel_tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return ranks.withMetadata("rank", {"rounds": rounds})

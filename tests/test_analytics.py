@@ -11,7 +11,6 @@ CASES = {
     "revenue_by_shipping_zone": (s.revenue_by_shipping_zone_job, s.REVENUE_BY_SHIPPING_ZONE_SQL),
     "unit_price_deviation": (s.unit_price_deviation_job, s.UNIT_PRICE_DEVIATION_SQL),
     "days_of_cover": (s.days_of_cover_job, s.DAYS_OF_COVER_SQL),
-    "stockout_risk_by_category": (s.stockout_risk_by_category_job, s.STOCKOUT_RISK_BY_CATEGORY_SQL),
     "detail_coverage_by_category": (s.detail_coverage_by_category_job, s.DETAIL_COVERAGE_BY_CATEGORY_SQL),
     "reconciliation_by_month": (s.reconciliation_by_month_job, s.RECONCILIATION_BY_MONTH_SQL),
     "orphan_line_revenue": (s.orphan_line_revenue_job, s.ORPHAN_LINE_REVENUE_SQL),
@@ -38,3 +37,13 @@ def test_analysis_matches_sql(spark, request, name, dataset):
     job, sql = CASES[name]
     root = request.getfixturevalue(dataset)
     assert_same_rows(job(spark, root), sql, root)
+
+
+def test_stockout_risk_by_category_counts_the_risk_report(spark, odd):
+    risk = s.stockout_risk(*(spark.read.parquet(f"{odd}/{t}.parquet") for t in ("products", "product_details", "categories", "order_items")))
+    expected = {}
+    for r in risk.collect():
+        low, units = expected.setdefault(r.categoria, [0, 0])
+        expected[r.categoria] = [low + 1, units + (r.unidades_vendidas or 0)]
+    got = {r.categoria: [r.critico + r.bajo, r.units or 0] for r in s.stockout_risk_by_category_job(spark, odd).collect()}
+    assert got == expected

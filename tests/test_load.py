@@ -269,3 +269,21 @@ def test_changed_total_is_an_error(spark):
 
     with pytest.raises(FeedChanged):
         paged_fetch(spark, function_transport(shifting, max_parallel=1), scratch(spark, "log"))
+
+
+def test_decimals_are_rounded_once(spark):
+    from shoplake.operators.load import cast_text
+
+    texts = [("4.99499999996", "4.99"), ("4.995", "5.00"), ("-4.995", "-5.00"), ("7", "7.00"), ("x", None)]
+    table = spark.createDataFrame(texts, "text string, expected string")
+    for row in table.withColumn("got", cast_text(table["text"], "decimal(8,2)").cast("string")).collect():
+        assert row.got == row.expected
+
+
+def test_files_with_another_column_order_never_swap(spark, tmp_path):
+    from shoplake.sources.csv import csv_scan_by_name
+
+    (tmp_path / "a.csv").write_text("id,name\n1,Ana\n")
+    (tmp_path / "b.csv").write_text("name,id\nLuis,2\n")
+    with pytest.raises(Exception):
+        csv_scan_by_name(spark, str(tmp_path), ["id", "name"]).collect()

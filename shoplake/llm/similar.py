@@ -151,38 +151,63 @@ def sets_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return sets.select(F.explode("places").alias("pivot"), "doc_id", "shingles")
 
 
+def array_values(column: pa.Array) -> list[np.ndarray]:
+    """The hashes of each row of a list column, as ``array_column`` stored them."""
+    offsets = column.offsets.to_numpy() - column.offsets[0].as_py()
+    return np.split(column.flatten().to_numpy().view(np.uint64), offsets[1:-1])
+
+
 def compared(sets: DataFrame, percent: int) -> DataFrame:
-    """(pivot, doc_id, differences, far, bound): how each member differs from its pivot.
+    """(pivot, doc_id, differences, listed, far, bound): how each member differs from its pivot.
 
     With p elements in the pivot, a added and d removed ones in a member, the member matches if
-    ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p.
+    ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p. ``differences`` has
+    the added elements first, each kind in order.
+
+    The first ``listed`` differences hold one that any other match of the member has too. Two
+    members match if (100 + percent) * common differences >= the sum of their ``far`` - bound.
+    As one of them does not match the pivot, the other needs at least far / (100 + percent)
+    common differences, and the one that does not match (far - bound) / 100. A member that has
+    less in common with the pivot than with any match shares added elements with the match, so
+    that as many of them as two matches may differ by suffice.
     """
     centres = sets.where("doc_id = pivot").select("pivot", F.col("shingles").alias("centre"))
-    both = sets.where("doc_id <> pivot").join(centres, "pivot")
-    added, removed = F.sort_array(F.array_except("shingles", "centre")), F.sort_array(F.array_except("centre", "shingles"))
-    both = both.select("pivot", "doc_id", F.size("centre").alias("size"), added.alias("added"), removed.alias("removed"))
-    far, bound = 100 * F.size("removed") + percent * F.size("added"), (100 - percent) * F.col("size")
-    return both.select("pivot", "doc_id", F.concat("added", "removed").alias("differences"), far.alias("far"), bound.alias("bound"))
+    both = sets.where("doc_id <> pivot").join(centres, "pivot").select("pivot", "doc_id", "shingles", "centre")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differences, numbers = [], []
+            for own, centre in zip(array_values(batch.column("shingles")), array_values(batch.column("centre"))):
+                added, removed = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, centre), (centre, own)))
+                far, bound = 100 * len(removed) + percent * len(added), (100 - percent) * len(centre)
+                shared = -(-far // (100 + percent)) if far <= bound else -(-(far - bound) // 100)
+                listed = max(0, len(added) + len(removed) - max(1, shared) + 1)
+                fewest = fewest_common(len(own), percent)
+                if fewest > len(own) - len(added):
+                    listed = min(listed, len(own) - fewest + 1)
+                differences.append(np.concatenate([added, removed]))
+                numbers.append((listed, far, bound))
+            columns = [pa.array(x, pa.int64()) for x in zip(*numbers)] or [pa.array([], pa.int64())] * 3
+            columns = [batch.column("pivot"), batch.column("doc_id"), array_column(differences), *columns]
+            yield pa.RecordBatch.from_arrays(columns, ["pivot", "doc_id", "differences", "listed", "far", "bound"])
+
+    kind = sets.schema["doc_id"].dataType.simpleString()
+    return both.mapInArrow(run, f"pivot {kind}, doc_id {kind}, differences array<long>, listed long, far long, bound long")
 
 
 def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(src, dst): links between members of one pivot that are in different groups.
 
-    Two members match if (100 + percent) * common differences >= the sum of their distances -
-    bound. As one of them does not match the pivot, the other needs at least its distance / (100 +
-    percent) common differences, and the one that does not match its excess over the bound / 100.
-    So it is enough to meet in the lists of all other differences and one more.
+    They meet in the lists of their differences from the pivot, see ``compared``.
     """
-    least = F.when(F.col("far") <= F.col("bound"), F.col("far") / (100 + percent)).otherwise((F.col("far") - F.col("bound")) / 100)
-    listed = F.size("differences") - F.greatest(F.lit(1), F.ceil(least)) + 1
     members = found.select(
         "pivot", "doc_id", "far", "bound", F.size("differences").alias("size"),
-        F.explode(F.slice("differences", F.lit(1), F.greatest(F.lit(0), listed).cast("int"))).alias("element"),
+        F.explode(F.slice("differences", F.lit(1), F.col("listed").cast("int"))).alias("element"),
     )
     grouped = members.join(groups, members["doc_id"] == groups["node"], "left").drop("node")
     grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
     lists = grouped.groupBy("pivot", "element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    grouped = grouped.join(lists.where("low < high").select("pivot", "element"), ["pivot", "element"])
+    grouped = saved(grouped.join(lists.where("low < high").select("pivot", "element"), ["pivot", "element"]), "differences")
     a, b = grouped.alias("a"), grouped.alias("b")
     near = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.element") == F.col("b.element"))
     near &= F.col("a.component") < F.col("b.component")
@@ -190,7 +215,7 @@ def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int) -> Da
     near &= (100 + percent) * F.least("a.size", "b.size") >= excess
     pairs = a.join(b, near).select("a.pivot", F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"), excess.alias("excess"))
     side = lambda name: found.select("pivot", F.col("doc_id").alias(name), F.col("differences").alias(f"of_{name}"))
-    met = pairs.distinct().join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
+    met = saved(pairs.distinct(), "pairs").join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
     return met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess")).select("src", "dst")
 
 
@@ -205,32 +230,50 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     keyed = saved(listings(docs, percent), "listings")
     listed = saved(keyed.select("doc_id", "n_shingles"), "sizes")
     members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    together = saved(members.join(shared_lists(members), "key"), "members")
+    together = saved(members.join(distinct_lists(members), "key"), "members")
     discard(keyed)
     # Similar sets are of similar size: split each list into classes of size, two for each member.
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9)
     split = together.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
     split = split.select("doc_id", F.xxhash64("key", "size_class").alias("key"))
-    members = saved(split.join(shared_lists(split), "key"), "members")
-    discard(together)
+    members = split.join(distinct_lists(split), "key")
     pivots = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
-    pairs = members.join(pivots, "key").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
-    sets = saved(sets_at_pivots(pairs, docs), "shingles")
+    members = saved(members.join(pivots, "key").where("doc_id <> pivot"), "members")
+    discard(together)
+    sets = saved(sets_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "shingles")
     found = saved(compared(sets, percent), "compared")
     discard(sets)
     links = found.where("far <= bound").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
     groups = saved(connected_components(links), "groups")
-    others = saved(links_beside_pivots(found, groups, percent), "links")
+    unsettled = found.join(unsettled_members(members, groups), ["pivot", "doc_id"], "left_semi")
+    others = saved(links_beside_pivots(saved(unsettled, "unsettled"), groups, percent), "links")
     stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
     groups = connected_components(stars.unionByName(others))
     result = listed.join(groups, listed["doc_id"] == groups["node"], "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def shared_lists(members: DataFrame) -> DataFrame:
-    """Keys of the lists that hold several documents."""
-    ends = members.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    return ends.where("low < high").select("key")
+def distinct_lists(members: DataFrame) -> DataFrame:
+    """Keys of the lists that hold several documents; of lists with the same members, one key.
+
+    Near copies stand together in dozens of lists. Lists are told apart by their length, ends and
+    120 bits of hashes; the summed ones are short, so that no list is long enough to overflow them.
+    """
+    mark = F.xxhash64("doc_id")
+    same = [
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(mark).alias("marks"),
+        F.sum(F.shiftrightunsigned(mark, 36)).alias("upper"), F.sum(mark.bitwiseAND(F.lit((1 << 28) - 1))).alias("lower"),
+    ]
+    lists = members.groupBy("key").agg(*same).where("low < high")
+    return lists.groupBy("n", "low", "high", "marks", "upper", "lower").agg(F.min("key").alias("key")).select("key")
+
+
+def unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(pivot, doc_id) of the lists whose members, the pivot aside, are still in different groups."""
+    placed = members.join(groups, members["doc_id"] == groups["node"], "left")
+    placed = placed.select("key", F.coalesce("component", "doc_id").alias("component"))
+    lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(lists.where("low < high"), "key").select("pivot", "doc_id").distinct()
 
 
 def similar_groups_job(spark: SparkSession, root: str) -> DataFrame:

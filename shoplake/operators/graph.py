@@ -8,11 +8,17 @@ executor only costs the current round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.session import checkpointed, shared_dir
 
+#: Links that one task folds at a time; it bounds the task's memory, not the graph.
+LINKS_PER_TASK = 1 << 18
+
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, without self loops or repeats."""
@@ -20,17 +26,59 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def folded(edges: DataFrame, most: int) -> DataFrame:
+    """(src, dst): fewer links that connect the same nodes, each partition folded into stars.
+
+    A partition hangs its nodes onto the smallest one they reach inside it, and starts anew
+    whenever it has seen ``most`` links.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent, seen = {}, 0
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        def stars() -> pa.RecordBatch:
+            pairs = [(node, root(node)) for node in list(parent) if root(node) != node]
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], kinds[i]) for i in (0, 1)], ["src", "dst"])
+
+        for batch in batches:
+            kinds = [column.type for column in batch.columns]
+            for pair in zip(*(column.to_pylist() for column in batch.columns)):
+                low, high = sorted(map(root, pair))
+                parent[high] = low
+                seen += 1
+                if seen == most:
+                    yield stars()
+                    parent, seen = {}, 0
+        if seen:
+            yield stars()
+
+    return edges.mapInArrow(fold, edges.schema)
+
+
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(node, component) for every node with an edge; component is the smallest node id it connects to.
 
-    Alternating stars: a large star hangs every larger neighbour of a node onto the smallest
-    node around it, a small star does so with the smaller neighbours. Both keep components
-    whole, and whole parts merge each round, so long chains fold in a logarithmic number of
-    rounds. It ends when a round changes no edge, and only then.
+    Each round first folds the links inside each partition, then joins the parts by alternating
+    stars: a large star hangs every larger neighbour of a node onto the smallest node around it,
+    a small star does so with the smaller neighbours. Both keep components whole, and whole parts
+    merge each round, so long chains fold in a logarithmic number of rounds. It ends when the
+    links left fit one task, which finishes them, or when a round changes no edge.
     """
-    e = undirected(edges).where(F.col("src") > F.col("dst"))
-    e, before = checkpointed(e), None
+    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    e, before = checkpointed(e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))), None
     while True:
+        state = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.crc32(F.concat_ws(",", "src", "dst")))).first()
+        if state[0] <= links_per_task:
+            e = checkpointed(folded(e.coalesce(1), links_per_task + 1))
+            break
+        if state == before:
+            break
+        before, e = state, checkpointed(folded(e, links_per_task))
         both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         near = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
         large = both.join(near, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), "low")
@@ -39,10 +87,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(low, "src").select(F.col("low").alias("src"), F.col("least").alias("dst"))
         small = small.unionByName(low.select("src", F.col("least").alias("dst"))).where(F.col("src") > F.col("dst"))
         e = checkpointed(small.distinct())
-        state = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.crc32(F.concat_ws(",", "src", "dst")))).first()
-        if state == before:
-            break
-        before = state
     roots = e.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return e.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
 

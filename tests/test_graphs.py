@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from shoplake.operators.graph import connected_components
 from shoplake.plans import baskets as b
 from tests.oracle import assert_same_rows
 
@@ -107,3 +108,12 @@ def test_pair_counts_with_chunked_baskets(spark):
 
     expected = _edges(pd.DataFrame(rows, columns=["order_id", "product_id"]), min_orders=1)
     assert got == expected
+
+
+@pytest.mark.parametrize("links_per_task", [100, 10_000])
+def test_long_chains_and_loops_fold_into_components(spark, links_per_task):
+    ids = np.random.default_rng(3).permutation(600).tolist()
+    pairs = list(zip(ids[:400], ids[1:401])) + list(zip(ids[401:], ids[402:])) + [(ids[0], ids[0]), (ids[1], ids[0])]
+    edges = spark.createDataFrame([*pairs, (None, 5)], "src long, dst long").repartition(4)
+    found = dict(map(tuple, connected_components(edges, links_per_task).collect()))
+    assert found == {x: min(part) for part in (ids[:401], ids[401:]) for x in part}

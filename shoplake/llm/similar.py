@@ -14,7 +14,7 @@ A list may hold a third of all documents, so its members are not paired with eac
 is compared with one member, the pivot. Two members that both match the pivot are in one group
 already. Any other two can only match if they differ from the pivot in common elements, so
 they meet again in much shorter lists of such differences, and are compared there as far as they
-are still in different groups. No link is lost, and no group is expanded into all its pairs.
+are still in different groups: first with one member of the list, then with the rest. No link is lost, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,12 +101,13 @@ def light_boundary(frequencies: np.ndarray, sizes: np.ndarray, percent: int) ->
     return min(range(len(sizes)), key=cost)
 
 
-def listings(docs: DataFrame, percent: int) -> DataFrame:
+def ranks(elements: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Sort keys of elements: rarest first, and the same order everywhere."""
+    return level[(elements % np.uint64(COUNTERS)).astype(np.int64)] | (elements >> np.uint64(8))
+
+
+def listings(docs: DataFrame, percent: int, boundary: int, shared: Broadcast) -> DataFrame:
     """(doc_id, n_shingles, keys): the lists that each document stands in."""
-    frequencies, sizes = corpus_counts(docs)
-    boundary = light_boundary(frequencies, sizes, percent)
-    level = np.minimum(8 * np.log2(frequencies + 1.0), 255).astype(np.uint64) << np.uint64(56)
-    shared = docs.sparkSession.sparkContext.broadcast(level)  # COUNTERS numbers
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, level = WordHasher(lower=True), shared.value
@@ -115,8 +117,7 @@ def listings(docs: DataFrame, percent: int) -> DataFrame:
                 n = len(s)
                 sizes.append(n)
                 prefix = n - fewest_common(n, percent) + 1
-                # Rarest first; the same order everywhere.
-                ranked = level[(s % np.uint64(COUNTERS)).astype(np.int64)] | (s >> np.uint64(8))
+                ranked = ranks(s, level)
                 if 0 < prefix + 1 < n:
                     ranked = np.partition(ranked, prefix)[: prefix + 1]
                 ranked = np.sort(ranked)
@@ -157,12 +158,12 @@ def array_values(column: pa.Array) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy().view(np.uint64), offsets[1:-1])
 
 
-def compared(sets: DataFrame, percent: int) -> DataFrame:
+def compared(sets: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
     """(pivot, doc_id, differences, listed, far, bound): how each member differs from its pivot.
 
     With p elements in the pivot, a added and d removed ones in a member, the member matches if
     ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p. ``differences`` has
-    the added elements first, each kind in order.
+    the added elements first, each kind from rare to common.
 
     The first ``listed`` differences hold one that any other match of the member has too. Two
     members match if (100 + percent) * common differences >= the sum of their ``far`` - bound.
@@ -180,12 +181,12 @@ def compared(sets: DataFrame, percent: int) -> DataFrame:
             for own, centre in zip(array_values(batch.column("shingles")), array_values(batch.column("centre"))):
                 added, removed = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, centre), (centre, own)))
                 far, bound = 100 * len(removed) + percent * len(added), (100 - percent) * len(centre)
-                shared = -(-far // (100 + percent)) if far <= bound else -(-(far - bound) // 100)
-                listed = max(0, len(added) + len(removed) - max(1, shared) + 1)
+                common = -(-far // (100 + percent)) if far <= bound else -(-(far - bound) // 100)
+                listed = max(0, len(added) + len(removed) - max(1, common) + 1)
                 fewest = fewest_common(len(own), percent)
                 if fewest > len(own) - len(added):
                     listed = min(listed, len(own) - fewest + 1)
-                differences.append(np.concatenate([added, removed]))
+                differences += [np.concatenate([x[np.argsort(ranks(x, shared.value), kind="stable")] for x in (added, removed)])]
                 numbers.append((listed, far, bound))
             columns = [pa.array(x, pa.int64()) for x in zip(*numbers)] or [pa.array([], pa.int64())] * 3
             columns = [batch.column("pivot"), batch.column("doc_id"), array_column(differences), *columns]
@@ -195,10 +196,11 @@ def compared(sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, f"pivot {kind}, doc_id {kind}, differences array<long>, listed long, far long, bound long")
 
 
-def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int, with_first: bool) -> DataFrame:
     """(src, dst): links between members of one pivot that are in different groups.
 
-    They meet in the lists of their differences from the pivot, see ``compared``.
+    They meet in the lists of their differences from the pivot, see ``compared``. Either each
+    member is compared ``with_first``, one member of its list, or with all of other groups.
     """
     members = found.select(
         "pivot", "doc_id", "far", "bound", F.size("differences").alias("size"),
@@ -208,9 +210,13 @@ def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int) -> Da
     grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
     lists = grouped.groupBy("pivot", "element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     grouped = saved(grouped.join(lists.where("low < high").select("pivot", "element"), ["pivot", "element"]), "differences")
-    a, b = grouped.alias("a"), grouped.alias("b")
+    a, b, apart = grouped.alias("a"), grouped.alias("b"), F.col("a.component") < F.col("b.component")
+    if with_first:
+        first = F.min(F.struct(F.xxhash64("doc_id").alias("mark"), "doc_id", "component", "far", "size")).alias("first")
+        b = grouped.groupBy("pivot", "element").agg(first).select("pivot", "element", "first.*").alias("b")
+        apart = F.col("a.component") != F.col("b.component")
     near = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.element") == F.col("b.element"))
-    near &= F.col("a.component") < F.col("b.component")
+    near &= apart
     excess = F.col("a.far") + F.col("b.far") - F.col("a.bound")
     near &= (100 + percent) * F.least("a.size", "b.size") >= excess
     pairs = a.join(b, near).select("a.pivot", F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"), excess.alias("excess"))
@@ -227,7 +233,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     to. Documents without words are linked with nothing. Rows that repeat a doc_id count as one
     document with the links of each; a null doc_id has no links and stays null.
     """
-    keyed = saved(listings(docs, percent), "listings")
+    frequencies, sizes = corpus_counts(docs)
+    level = np.minimum(8 * np.log2(frequencies + 1.0), 255).astype(np.uint64) << np.uint64(56)
+    level = docs.sparkSession.sparkContext.broadcast(level)  # COUNTERS numbers
+    keyed = saved(listings(docs, percent, light_boundary(frequencies, sizes, percent), level), "listings")
     listed = saved(keyed.select("doc_id", "n_shingles"), "sizes")
     members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     together = saved(members.join(distinct_lists(members), "key"), "members")
@@ -241,14 +250,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = saved(members.join(pivots, "key").where("doc_id <> pivot"), "members")
     discard(together)
     sets = saved(sets_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "shingles")
-    found = saved(compared(sets, percent), "compared")
+    found = saved(compared(sets, percent, level), "compared")
     discard(sets)
     links = found.where("far <= bound").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
     groups = saved(connected_components(links), "groups")
     unsettled = found.join(unsettled_members(members, groups), ["pivot", "doc_id"], "left_semi")
-    others = saved(links_beside_pivots(saved(unsettled, "unsettled"), groups, percent), "links")
-    stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-    groups = connected_components(stars.unionByName(others))
+    unsettled = saved(unsettled, "unsettled")
+    # First unite large groups through one member of each list, so that few pairs are left apart.
+    for with_first in (True, False):
+        others = saved(links_beside_pivots(unsettled, groups, percent, with_first), "links")
+        stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        groups = saved(connected_components(stars.unionByName(others)), "groups")
     result = listed.join(groups, listed["doc_id"] == groups["node"], "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

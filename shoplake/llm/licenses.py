@@ -1,10 +1,11 @@
 """Finding license notices in texts by patience alignment.
 
-A notice is looked for around each word that only it uses. The words there are aligned with the
-notice: words that occur once on both sides are anchors, the longest series of anchors in the
-same order is kept, and the gaps between them are aligned in the same way. The share of the
-notice's words that find a partner is its coverage, so notices with changed, missing or added
-words are still found.
+A notice is looked for around the rarest of the words that it cannot do without. The words there
+are aligned with the notice: words that occur once on both sides are anchors, the longest series
+of anchors in the same order is kept, and the gaps between them are aligned in the same way. The
+share of the notice's words that find a partner is its coverage, so notices with changed, missing
+or added words are still found. The words that tell one license from another stand in braces in
+the notice: all of them must find a partner, with no word between them that makes another license.
 """
 
 from __future__ import annotations
@@ -12,34 +13,42 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.sources.tables import read_table
 
-#: Notices by SPDX identifier, as authors put them into their files.
+#: Notices by SPDX identifier, as authors put them into their files. Names in braces must stand there in full.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "Licensed under the {Apache License, Version 2.0}.",
+        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
+    "GPL-3.0-only": ["This work is licensed under the {GNU General Public License, version 3}."],
     "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
+        "Released under the {MIT License}.",
+        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to {deal in the Software without restriction}',
     ],
 }
 LEAST_COVERAGE = 0.8
-TOKEN = re.compile(r"\w+")
+TOKEN = re.compile(r"\w+|(?<=\w)\+")
+#: Words that make another license of a name they are put into, as numbers do.
+VARIANTS = frozenset(
+    "affero attribution clear derivative derivatives derivs documentation lesser library nc nd no noderivatives noderivs "
+    "non noncommercial sa share sharealike".split()
+)
+NUMBER = re.compile(r"v?\d+")
+#: Other words that may stand between two words of a name.
+MOST_BETWEEN = 4
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -81,48 +90,92 @@ def rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return kept[::-1]
 
 
+def tokens(text: str) -> list[str]:
+    return TOKEN.findall(text.lower().replace("licence", "license"))
+
+
 class Notice:
     def __init__(self, license_id: str, text: str, coverage: float):
-        self.license_id, self.words = license_id, TOKEN.findall(text.lower())
-        self.coverage = coverage
-        counts = Counter(self.words)
-        # A text that covers enough of the notice holds at least one of these words, chosen long and hence rare.
-        missing, self.seeds = int(len(self.words) * (1 - coverage) + 1e-9), {}
-        for word in sorted(counts, key=lambda w: (-len(w), w)):
-            if missing < 0:
-                break
-            self.seeds[word] = self.words.index(word)
-            missing -= counts[word]
-
-    def found(self, words: list[str], places: list[int]) -> Iterator[tuple[int, int, float]]:
-        """(first word, last word, coverage) of each place in ``words`` where the notice stands."""
+        self.license_id, self.coverage = license_id, coverage
+        self.words: list[str] = []
+        self.names: list[range] = []
+        for i, part in enumerate(re.split("[{}]", text)):
+            start = len(self.words)
+            self.words += tokens(part)
+            if i % 2:
+                self.names.append(range(start, len(self.words)))
+        if not self.names:
+            raise ValueError(f"no name in braces in a notice of {license_id}: {text[:80]}")
+        spare = int(len(self.words) * (1 - coverage) + 1e-9)
+        needed = [i for name in self.names for i in name] if spare else range(len(self.words))
+        #: Words that stand in every text with this notice, with their place in it.
+        self.needed = {self.words[i]: i for i in reversed(needed)}
+
+    def named(self, pairs: list[tuple[int, int]], words: list[str], goes_on: Callable[[int], bool]) -> bool:
+        """Whether ``words`` hold each name in full, and not as a part of another one."""
+        partner = dict(pairs)
+        for name in self.names:
+            places = [partner.get(i, -1) for i in name]
+            if -1 in places or goes_on(places[-1]):
+                return False
+            before = words[places[0] - 1] if places[0] and places[0] - 1 not in partner.values() else ""
+            if before in VARIANTS:
+                return False
+            for i, j in zip(places, places[1:]):
+                between = words[i + 1 : j]
+                if len(between) > MOST_BETWEEN or any(w in VARIANTS or NUMBER.fullmatch(w) for w in between):
+                    return False
+        return True
+
+    def found(
+        self, words: list[str], at: Mapping[str, list[int]], goes_on: Callable[[int], bool]
+    ) -> Iterator[tuple[int, int, float]]:
+        """(first word, last word, coverage) of each place in ``words`` where the notice stands.
+
+        ``at`` has the places of each needed word; ``goes_on`` tells whether a name that ends with
+        a word goes on behind it.
+        """
         size, done = len(self.words), -1
-        for place in places:
-            slack = size // 4 + 1
-            first = max(place - self.seeds[words[place]] - slack, done + 1)
+        slack = size // 4 + 1
+        seed = min(self.needed, key=lambda w: (len(at[w]), -len(w), w))
+        for place in at[seed]:
             if place <= done:
                 continue
-            pairs = align(self.words, words[first : first + size + 2 * slack])
-            if pairs and len(pairs) >= self.coverage * size:
+            first = max(place - self.needed[seed] - slack, done + 1)
+            near = words[first : first + size + 2 * slack]
+            pairs = align(self.words, near)
+            if len(pairs) >= self.coverage * size and self.named(pairs, near, lambda i: goes_on(first + i)):
                 done = first + pairs[-1][1]
                 yield first + pairs[0][1], done, len(pairs) / size
 
 
-def scan(text: str, notices: list[Notice]) -> list[tuple[str, float, int, int]]:
-    """(license, coverage, start, end) of the notices in a text, in characters; the best where some overlap."""
-    lower = text.lower()
-    near = [n for n in notices if any(word in lower for word in n.seeds)]
+def scan(text: str, notices: Mapping[frozenset[str], list[Notice]]) -> list[tuple[str, float, int, int]]:
+    """(license, coverage, start, end) of the notices in a text, in characters; the best where some overlap.
+
+    ``notices`` are listed by the words they need.
+    """
+    there = set(tokens(text))
+    near = [n for needed, those in notices.items() if needed <= there for n in those]
     if not near:
         return []
     spans = [m.span() for m in TOKEN.finditer(text)]
-    words = [text[a:b].lower() for a, b in spans]
-    seeds: dict[str, list[int]] = {word: [] for n in near for word in n.seeds}
+    words = [text[a:b].lower().replace("licence", "license") for a, b in spans]
+    at: dict[str, list[int]] = {word: [] for n in near for word in n.needed}
     for i, word in enumerate(words):
-        if word in seeds:
-            seeds[word].append(i)
+        if word in at:
+            at[word].append(i)
+
+    def goes_on(i: int) -> bool:
+        if i + 1 == len(words):
+            return False
+        link, word = text[spans[i][1] : spans[i + 1][0]], words[i + 1]
+        if link == ".":
+            return bool(NUMBER.fullmatch(word)) and word != "0"
+        return word == "+" if not link else link == "-" and (word in VARIANTS or bool(NUMBER.fullmatch(word)))
+
     hits = []
     for notice in near:
-        for first, last, coverage in notice.found(words, sorted(i for word in notice.seeds for i in seeds[word])):
+        for first, last, coverage in notice.found(words, at, goes_on):
             hits.append((coverage * len(notice.words), notice.license_id, coverage, spans[first][0], spans[last][1]))
     chosen: list[tuple] = []
     for hit in sorted(hits, key=lambda h: (h[3], -h[0], h[1])):
@@ -145,7 +198,9 @@ def license_notices(
     names = ["doc_id", "license", "coverage", "start", "end", "notice"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Notice(i, text, least_coverage) for i, texts in sorted(notices.items()) for text in texts]
+        known: dict[frozenset[str], list[Notice]] = {}
+        for notice in (Notice(i, text, least_coverage) for i, texts in sorted(notices.items()) for text in texts):
+            known.setdefault(frozenset(notice.needed), []).append(notice)
         for batch in batches:
             rows = [
                 (doc_id, *hit, text[hit[2] : hit[3]])

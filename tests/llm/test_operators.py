@@ -190,6 +190,32 @@ def test_license_notices_are_found_when_changed_or_repeated(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "GPL-3.0-only")] * 2 + [(2, "GPL-3.0-only")]
 
 
+def test_license_notices_need_the_words_that_name_the_license(spark):
+    notices = {
+        "Apache-2.0": ["Licensed under the {Apache License, Version 2.0}."],
+        "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
+        "CC-BY-4.0": ["Licensed under {CC BY 4.0}."],
+        "GPL-3.0-only": ["This work is licensed under the {GNU General Public License, version 3}."],
+        "MIT": ["Released under the {MIT License}."],
+    }
+    texts = {
+        "Released under the BSD License.": [],
+        "Released under the MIT-0 License.": [],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-SA 4.0.": [],
+        "This work is licensed under the GNU General Public License, version 2.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": [],
+        "This work is licensed under the GNU General Public Licence (GPL), version 3.": ["GPL-3.0-only"],
+        "Licensed under the Apache License, Version 2.1.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: [] for i in range(len(texts))}
+    for r in licenses.license_notices(docs, notices).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert dict(zip(texts, found.values())) == texts
+
+
 def test_weak_secrets_are_reported_only_beside_their_complement(spark):
     # All credentials here are made up for the test.
     key = "Zz9/" * 10

@@ -18,27 +18,9 @@ from collections.abc import Callable, Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.llm.notices import known_notices
 from shoplake.sources.tables import read_table
 
-#: Notices by SPDX identifier, as authors put them into their files. Names in braces must stand there in full.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the {Apache License, Version 2.0}.",
-        'Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at",
-    ],
-    "BSD-3-Clause": [
-        "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
-    "GPL-3.0-only": ["This work is licensed under the {GNU General Public License, version 3}."],
-    "MIT": [
-        "Released under the {MIT License}.",
-        "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to {deal in the Software without restriction}',
-    ],
-}
 LEAST_COVERAGE = 0.8
 TOKEN = re.compile(r"\w+|(?<=\w)\+")
 #: Words that make another license of a name they are put into, as numbers do.
@@ -178,7 +160,7 @@ def scan(text: str, notices: Mapping[frozenset[str], list[Notice]]) -> list[tupl
         for first, last, coverage in notice.found(words, at, goes_on):
             hits.append((coverage * len(notice.words), notice.license_id, coverage, spans[first][0], spans[last][1]))
     chosen: list[tuple] = []
-    for hit in sorted(hits, key=lambda h: (h[3], -h[0], h[1])):
+    for hit in sorted(hits, key=lambda h: (h[3], -h[0], -h[2], h[1])):
         if not chosen or hit[3] >= chosen[-1][4]:
             chosen.append(hit)
         elif hit[0] > chosen[-1][0]:
@@ -187,19 +169,21 @@ def scan(text: str, notices: Mapping[frozenset[str], list[Notice]]) -> list[tupl
 
 
 def license_notices(
-    docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, least_coverage: float = LEAST_COVERAGE
+    docs: DataFrame, notices: Mapping[str, list[str]] | None = None, least_coverage: float = LEAST_COVERAGE
 ) -> DataFrame:
     """One row per notice found in ``docs`` (doc_id, text): doc_id, license, coverage, start, end, notice.
 
     ``start`` and ``end`` count characters and ``notice`` is the text between them. Null and
-    empty texts hold none; repeated rows are reported each.
+    empty texts hold none; repeated rows are reported each. ``notices`` are listed by license, with
+    the words that name it in braces; by default they are those of ``known_notices``.
     """
+    listed = sorted((known_notices() if notices is None else notices).items())
     kinds = [docs.schema["doc_id"].dataType.simpleString(), "string", "double", "long", "long", "string"]
     names = ["doc_id", "license", "coverage", "start", "end", "notice"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[frozenset[str], list[Notice]] = {}
-        for notice in (Notice(i, text, least_coverage) for i, texts in sorted(notices.items()) for text in texts):
+        for notice in (Notice(i, text, least_coverage) for i, texts in listed for text in texts):
             known.setdefault(frozenset(notice.needed), []).append(notice)
         for batch in batches:
             rows = [

@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.llm import bpe, exact_dedup, licenses, mixing, quality, repeats, secrets, similar, topk, warc
+from shoplake.llm.notices import TEXTS
 from shoplake.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, source string"
@@ -216,6 +218,26 @@ def test_license_notices_need_the_words_that_name_the_license(spark):
     assert dict(zip(texts, found.values())) == texts
 
 
+def test_common_licenses_are_known_by_declaration_header_and_full_text(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = [
+        ("GPL-3.0-or-later", header.format("", "3")), ("GPL-2.0-or-later", header.format("", "2")),
+        ("LGPL-2.1-or-later", header.format("Lesser ", "2.1")), ("AGPL-3.0-or-later", header.format("Affero ", "3")),
+        ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0"), ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0+"),
+        ("LicenseRef-BSD", "Released under the BSD License."), ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("MPL-2.0", "Distributed under the Mozilla Public License, v. 2.0."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ]
+    full = files("shoplake.llm").joinpath("license_texts")
+    texts += [(i, full.joinpath(f"{i}.txt").read_text("utf-8")) for i in TEXTS]
+    docs = spark.createDataFrame([(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = [(r["doc_id"], r["license"]) for r in licenses.license_notices(docs).collect()]
+    assert sorted(found) == [(i, license_id) for i, (license_id, _) in enumerate(texts)]
+
+
 def test_weak_secrets_are_reported_only_beside_their_complement(spark):
     # All credentials here are made up for the test.
     key = "Zz9/" * 10

@@ -22,7 +22,7 @@ ASSIGN = (
 )
 ACCESS = (r"AKIA[A-Z0-9]+", 0, 20)
 HEX = (r"[0-9a-f]{24,}", 0, 24)
-KEY = (r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40)
+KEY = (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40)
 ENDPOINT = (r"(?i:https?|s3)://[A-Za-z0-9._~:/?#@!$&*+,;=%-]+", 0, 8)
 KINDS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "key": KEY, "endpoint": ENDPOINT}
 #: Characters within which the parts of one credential stand.

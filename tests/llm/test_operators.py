@@ -253,6 +253,14 @@ def test_weak_secrets_are_reported_only_beside_their_complement(spark):
     assert listed == {1: "access:3:23,key:28:68,endpoint:72:95", 2: "", 3: "access:0:20", 4: "assign:2:22,hex:49:73", 5: ""}
 
 
+def test_secret_keys_are_found_right_behind_an_equals_sign(spark):
+    # All credentials here are made up for the test.
+    text = f"export AWS_ACCESS_KEY_ID=AKIA{'Q7' * 8}\nexport AWS_SECRET_ACCESS_KEY={'Zz9/' * 10}\nURL=https://store.example/x\n"
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    listed = found.select(secrets.listed(F.concat("base", "linked"))).first()[0]
+    assert listed == "access:25:45,key:75:115,endpoint:120:143"
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.exact_duplicates, repeats.remove_repeats, similar.similar_groups, mixing.plan_mix,

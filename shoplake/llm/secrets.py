@@ -65,14 +65,14 @@ def within(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
     """Rows of ``parts`` (row, span) with one of ``others`` at most ``scope`` characters away.
 
     Both sides are cut into cells of ``scope`` characters, so only neighbours are compared, and
-    no pairs come out.
+    no pairs come out. A part that lies in several cells comes out once for each that it shares.
     """
     cells = lambda low, high: F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope)))
     wide = others.select(
         F.col("row").alias("_row"), (F.col("span.start") - scope).alias("_from"), (F.col("span.end") + scope).alias("_to")
     )
     wide = wide.withColumn("_cell", cells(F.col("_from"), F.col("_to")))
-    parts = parts.withColumn("cell", F.floor(F.col("span.start") / scope))
+    parts = parts.withColumn("cell", cells(F.col("span.start"), F.col("span.end")))
     near = (F.col("row") == F.col("_row")) & (F.col("cell") == F.col("_cell"))
     near &= (F.col("span.start") <= F.col("_to")) & (F.col("span.end") >= F.col("_from"))
     return parts.join(wide, near, "left_semi").drop("cell")

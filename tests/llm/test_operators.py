@@ -261,6 +261,16 @@ def test_secret_keys_are_found_right_behind_an_equals_sign(spark):
     assert listed == "access:25:45,key:75:115,endpoint:120:143"
 
 
+def test_long_addresses_are_linked_wherever_they_start(spark):
+    # All credentials here are made up for the test.
+    address = "https://store.example/".ljust(450, "x")
+    rest = f"{address} {' ' * 9}{'Zz9/' * 10} AKIA{'Q7' * 8}"
+    texts = [(start, " " * start + rest) for start in (370, 390, 410)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"))
+    listed = {r["doc_id"]: r["s"] for r in found.select("doc_id", secrets.listed(F.concat("base", "linked")).alias("s")).collect()}
+    assert listed == {i: f"endpoint:{i}:{i + 450},key:{i + 460}:{i + 500},access:{i + 501}:{i + 521}" for i in (370, 390, 410)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (exact_dedup.exact_duplicates, repeats.remove_repeats, similar.similar_groups, mixing.plan_mix,

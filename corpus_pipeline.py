@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.llm import bpe, exact_dedup, mixing, quality, similar
 from shoplake.llm.storage import saved
@@ -12,7 +13,7 @@ from shoplake.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, does not reject."""
     model = quality.train_on_tables(spark, root)
-    return quality.score(docs, model, "_score").where("_score >= 0.5").drop("_score")
+    return quality.score(docs, model, "_score").where(F.col("_score") >= quality.LEAST_SCORE).drop("_score")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

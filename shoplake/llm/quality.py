@@ -24,6 +24,8 @@ from shoplake.sources.tables import read_table
 #: Most rows of each kind that the model is fitted on; every document is scored.
 FIT_ROWS = 20_000
 FEATURES = 12
+#: Documents with a lower score are rejected.
+LEAST_SCORE = 0.7
 
 LETTER, DIGIT, MARK, UPPER = range(4)
 KINDS = np.zeros((4, 256), bool)
@@ -151,7 +153,7 @@ def train_on_tables(spark: SparkSession, root: str) -> Model:
     return train(docs.where(~held_out()), labels.where(~held_out()))
 
 
-def quality_scores_job(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+def quality_scores_job(spark: SparkSession, root: str, threshold: float = LEAST_SCORE) -> DataFrame:
     scored = score(read_table(spark, root, "documents"), train_on_tables(spark, root))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplake.llm import bpe, exact_dedup, licenses, mixing, quality, repeats, secrets, similar, topk, warc
 from shoplake.llm.notices import TEXTS
 from shoplake.session import new_work_dir
@@ -145,6 +146,16 @@ def test_quality_is_learned_from_good_and_unlabelled_texts(spark):
     assert np.mean([(scores[i] >= 0.7) == (i < 300) for i in held_out]) > 0.95
 
 
+def test_pipeline_keeps_the_documents_that_are_predicted_good(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, str(i / 20), "a") for i in range(21)], SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(quality, "train_on_tables", lambda *_: None)
+    monkeypatch.setattr(quality, "score", lambda docs, _, name="score": docs.withColumn(name, F.col("text").cast("double")))
+    predicted = quality.quality_scores_job(spark, str(tmp_path)).where("predicted = 1")
+    kept = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in predicted.collect()} == set(range(14, 21))
+
+
 def test_tokens_match_the_reference_library_and_decode_to_the_text(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     content = bpe.vocabulary_file()

@@ -107,17 +107,21 @@ def ranks(elements: np.ndarray, level: np.ndarray) -> np.ndarray:
 
 
 def listings(docs: DataFrame, percent: int, boundary: int, shared: Broadcast) -> DataFrame:
-    """(doc_id, n_shingles, keys): the lists that each document stands in."""
+    """(doc_id, n_shingles, own, keys): the lists that each document stands in.
+
+    ``own`` is small if most shingles of the document are frequent, so that it has little of its own.
+    """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, level = WordHasher(lower=True), shared.value
         for batch in batches:
-            sizes, keys = [], []
+            sizes, own_parts, keys = [], [], []
             for s in shingle_sets(encoded(batch.column("text")), hasher):
                 n = len(s)
                 sizes.append(n)
                 prefix = n - fewest_common(n, percent) + 1
                 ranked = ranks(s, level)
+                own_parts.append(-int(1000 * (ranked >> np.uint64(56)).mean()) if n else 0)
                 if 0 < prefix + 1 < n:
                     ranked = np.partition(ranked, prefix)[: prefix + 1]
                 ranked = np.sort(ranked)
@@ -127,38 +131,24 @@ def listings(docs: DataFrame, percent: int, boundary: int, shared: Broadcast) ->
                     i, j = np.triu_indices(min(prefix + 1, n), 1)
                     own = np.concatenate([own, mix(ranked[i] ^ mix(ranked[j]))])
                 keys.append(own)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), array_column(keys)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "keys"])
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(own_parts, pa.int64()), array_column(keys)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "own", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(list_keys, f"doc_id {kind}, n_shingles long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(list_keys, f"doc_id {kind}, n_shingles long, own long, keys array<long>")
+
 
+def texts_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(pivot, doc_id, text): the text of every member and pivot of ``pairs`` (pivot, doc_id).
 
-def sets_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """(pivot, doc_id, shingles): the set of every member and pivot of ``pairs`` (pivot, doc_id)."""
+    A text is a fraction of the size of its shingle set, which is made where the texts are compared.
+    """
     own = pairs.select("pivot", F.col("pivot").alias("doc_id")).distinct()
     places = pairs.unionByName(own).groupBy("doc_id").agg(F.collect_list("pivot").alias("places"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(lower=True)
-        for batch in batches:
-            found = array_column(list(shingle_sets(encoded(batch.column("text")), hasher)))
-            columns = [batch.column("doc_id"), batch.column("places"), found]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "places", "shingles"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, places array<{kind}>, shingles array<long>"
-    sets = docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(run, schema)
-    return sets.select(F.explode("places").alias("pivot"), "doc_id", "shingles")
-
-
-def array_values(column: pa.Array) -> list[np.ndarray]:
-    """The hashes of each row of a list column, as ``array_column`` stored them."""
-    offsets = column.offsets.to_numpy() - column.offsets[0].as_py()
-    return np.split(column.flatten().to_numpy().view(np.uint64), offsets[1:-1])
+    return docs.select("doc_id", "text").join(places, "doc_id").select(F.explode("places").alias("pivot"), "doc_id", "text")
 
 
-def compared(sets: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
+def compared(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
     """(pivot, doc_id, differences, listed, far, bound): how each member differs from its pivot.
 
     With p elements in the pivot, a added and d removed ones in a member, the member matches if
@@ -172,13 +162,17 @@ def compared(sets: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
     less in common with the pivot than with any match shares added elements with the match, so
     that as many of them as two matches may differ by suffice.
     """
-    centres = sets.where("doc_id = pivot").select("pivot", F.col("shingles").alias("centre"))
-    both = sets.where("doc_id <> pivot").join(centres, "pivot").select("pivot", "doc_id", "shingles", "centre")
+    centres = texts.where("doc_id = pivot").select("pivot", F.col("text").alias("centre"))
+    both = texts.where("doc_id <> pivot").join(centres, "pivot").select("pivot", "doc_id", "text", "centre")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, last, centre = WordHasher(lower=True), None, None
         for batch in batches:
             differences, numbers = [], []
-            for own, centre in zip(array_values(batch.column("shingles")), array_values(batch.column("centre"))):
+            sets = shingle_sets(encoded(batch.column("text")), hasher)
+            for own, text in zip(sets, batch.column("centre").to_pylist()):
+                if text != last:  # the join puts the members of a pivot in a row
+                    last, centre = text, next(shingle_sets([text.encode()], hasher))
                 added, removed = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, centre), (centre, own)))
                 far, bound = 100 * len(removed) + percent * len(added), (100 - percent) * len(centre)
                 common = -(-far // (100 + percent)) if far <= bound else -(-(far - bound) // 100)
@@ -192,7 +186,7 @@ def compared(sets: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
             columns = [batch.column("pivot"), batch.column("doc_id"), array_column(differences), *columns]
             yield pa.RecordBatch.from_arrays(columns, ["pivot", "doc_id", "differences", "listed", "far", "bound"])
 
-    kind = sets.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
     return both.mapInArrow(run, f"pivot {kind}, doc_id {kind}, differences array<long>, listed long, far long, bound long")
 
 
@@ -238,20 +232,21 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     level = docs.sparkSession.sparkContext.broadcast(level)  # COUNTERS numbers
     keyed = saved(listings(docs, percent, light_boundary(frequencies, sizes, percent), level), "listings")
     listed = saved(keyed.select("doc_id", "n_shingles"), "sizes")
-    members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", "own", F.explode("keys").alias("key"))
     together = saved(members.join(distinct_lists(members), "key"), "members")
     discard(keyed)
     # Similar sets are of similar size: split each list into classes of size, two for each member.
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9)
     split = together.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-    split = split.select("doc_id", F.xxhash64("key", "size_class").alias("key"))
+    split = split.select("doc_id", "own", F.xxhash64("key", "size_class").alias("key"))
     members = split.join(distinct_lists(split), "key")
-    pivots = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
-    members = saved(members.join(pivots, "key").where("doc_id <> pivot"), "members")
+    # What a pivot has of its own sets it apart from all members alike: take the one with the least.
+    pivots = members.groupBy("key").agg(F.min(F.struct("own", F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
+    members = saved(members.drop("own").join(pivots, "key").where("doc_id <> pivot"), "members")
     discard(together)
-    sets = saved(sets_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "shingles")
-    found = saved(compared(sets, percent, level), "compared")
-    discard(sets)
+    texts = saved(texts_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "texts")
+    found = saved(compared(texts, percent, level), "compared")
+    discard(texts)
     links = found.where("far <= bound").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
     groups = saved(connected_components(links), "groups")
     unsettled = found.join(unsettled_members(members, groups), ["pivot", "doc_id"], "left_semi")

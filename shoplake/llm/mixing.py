@@ -123,11 +123,10 @@ def plan_mix(
 def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``plan_mix`` takes it."""
     plan = plan_mix(docs, seed=seed, doc_id=doc_id, text=text, **options).where("times > 0")
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("ticket").alias("_ticket"), F.col("times").alias("_times"))
-    drawn = docs.withColumn("_own", ticket(seed, doc_id, text))
-    joined = drawn.join(plan.distinct(), drawn[doc_id].eqNullSafe(plan["_id"]) & (F.col("_own") == F.col("_ticket")))
-    repeated = joined.withColumn("_times", F.explode(F.array_repeat(F.lit(0), F.col("_times"))))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    plan = plan.select("doc_id", "ticket", "times").distinct()
+    drawn = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), ticket(seed, doc_id, text).alias("own"))
+    joined = drawn.join(plan, drawn["id"].eqNullSafe(plan["doc_id"]) & (F.col("own") == F.col("ticket")))
+    return joined.select(F.explode(F.array_repeat("row", F.col("times"))).alias("row")).select("row.*")
 
 
 def mix_plan_job(spark: SparkSession, root: str) -> DataFrame:

@@ -116,8 +116,10 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model
     """Fit on about ``fit_rows`` documents marked good and as many of any kind.
 
     ``labels`` holds (doc_id, quality); the class prior is the share of quality 1 in it. Rows
-    with a null in either column teach nothing. Raises ValueError when no document is good.
+    with a null in either column teach nothing. If no document is marked good, nothing can be
+    learned, and the model rejects nothing: it gives every text a score of 1.
     """
+    docs = docs.select("doc_id", "text")
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("q"))
     total, positive = known.agg(F.count(F.lit(1)), F.sum(F.when(F.col("q") == 1, 1).otherwise(0))).first()
     trusted = sampled(known.where("q = 1"), fit_rows).select("doc_id", F.lit(True).alias("good"))
@@ -126,21 +128,18 @@ def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model
     rows = marked.unionByName(anything).mapInArrow(features_of, "good boolean, features array<double>").toPandas()
     good = rows["good"].to_numpy(bool)
     if not good.any():
-        raise ValueError("no document is marked good")
+        return Model(np.zeros(FEATURES), np.ones(FEATURES), np.array([30.0] + FEATURES * [0.0]))
     x = np.stack(rows["features"].to_list())
     return fit(x[good], x[~good], min(positive / total, 0.99))
 
 
-def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
-    """``docs`` with a column ``name``: the probability, 0 to 1, that the text is good.
-
-    Null and empty texts get the score of a text without words; other columns pass through.
-    """
+def score(text: str, model: Model) -> Column:
+    """The probability, 0 to 1, that the text is good; null and empty texts score as one without words."""
 
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(shape([(t or "").encode() for t in texts], WordHasher())))
 
-    return docs.withColumn(name, F.pandas_udf(of_texts, "double")("text"))
+    return F.pandas_udf(of_texts, "double")(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -154,6 +153,6 @@ def train_on_tables(spark: SparkSession, root: str) -> Model:
 
 
 def quality_scores_job(spark: SparkSession, root: str, threshold: float = LEAST_SCORE) -> DataFrame:
-    scored = score(read_table(spark, root, "documents"), train_on_tables(spark, root))
+    scored = read_table(spark, root, "documents").select("doc_id", score("text", train_on_tables(spark, root)).alias("score"))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)

@@ -59,9 +59,9 @@ def entries(k: int, choose: Callable) -> Callable:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                asked = np.array(row["query_vectors"], np.int64).reshape(-1, row["dims"])
-                vectors = np.frombuffer(row["vectors"], "<i8").reshape(-1, row["dims"])
+                asked = np.array(row["query_vectors"], np.int64).reshape(len(row["query_ids"]), row["dims"])
                 ids = np.frombuffer(row["ids"], "<i8")
+                vectors = np.frombuffer(row["vectors"], "<i8").reshape(len(ids), row["dims"])
                 parts = partial_scores(asked, vectors)
                 total = sum(parts)
                 found = ([], [], [])

@@ -27,6 +27,7 @@ RATIO = 10
 SHORTEST, LONGEST = 2, 4
 #: Grams in more than a 20th of all words are extended. At most 20 * 2 * letters per word can be.
 EXTENDED = 20
+WORDS_PER_TASK = 50_000
 END = "$"
 #: Kinds of edit: a letter is inserted before the place, or the letter there goes or changes. In a row
 #: of equal letters it makes no difference which one goes: only the first is marked as going.
@@ -84,7 +85,8 @@ def merged_lists(words: DataFrame) -> DataFrame:
                 columns = [pa.array(keys), part.column("word"), part.column("n"), pa.array(places, pa.int32()), pa.array(kinds, pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "word", "n", "place", "kind"])
 
-    listed = words.select("word", "n").mapInArrow(run, "key string, word string, n long, place int, kind int")
+    tasks = words.count() // WORDS_PER_TASK + 1
+    listed = words.select("word", "n").repartition(tasks).mapInArrow(run, "key string, word string, n long, place int, kind int")
     return listed.select(F.xxhash64("key").alias("list"), "word", "n", "place", "kind")
 
 

@@ -165,7 +165,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT) -> DataFrame:
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))
     splits = archives.where("length > 0").select("path", "length", starts.alias("start"))
-    splits = splits.repartition(F.col("path"), F.col("start"))
+    splits = splits.repartition(splits.count() or 1)  # one task a split, however small its row is
     names = [column.split()[0] for column in RECORD.split(", ")]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
 

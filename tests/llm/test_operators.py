@@ -140,7 +140,7 @@ def test_quality_is_learned_from_good_and_unlabelled_texts(spark):
     bad = [(i, " ### ".join(words(40, i)), "a") for i in range(300, 360)]
     docs = spark.createDataFrame([*good, *bad, (400, None, "a"), (401, "", "a")], SCHEMA)
     labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 360, 2)] + [(None, 1), (1, None)], "doc_id long, quality int")
-    scores = {r["doc_id"]: r["score"] for r in quality.score(docs, quality.train(docs, labels)).collect()}
+    scores = {r["doc_id"]: r["score"] for r in docs.withColumn("score", quality.score("text", quality.train(docs, labels))).collect()}
     assert all(0 <= s <= 1 for s in scores.values())
     held_out = range(1, 360, 2)
     assert np.mean([(scores[i] >= 0.7) == (i < 300) for i in held_out]) > 0.95
@@ -150,7 +150,7 @@ def test_pipeline_keeps_the_documents_that_are_predicted_good(spark, tmp_path, m
     docs = spark.createDataFrame([(i, str(i / 20), "a") for i in range(21)], SCHEMA)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr(quality, "train_on_tables", lambda *_: None)
-    monkeypatch.setattr(quality, "score", lambda docs, _, name="score": docs.withColumn(name, F.col("text").cast("double")))
+    monkeypatch.setattr(quality, "score", lambda text, _: F.col(text).cast("double"))
     predicted = quality.quality_scores_job(spark, str(tmp_path)).where("predicted = 1")
     kept = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in predicted.collect()} == set(range(14, 21))
@@ -171,7 +171,7 @@ def test_tokens_match_the_reference_library_and_decode_to_the_text(docs, rows):
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     table = [(i, [int(x) for x in rng.integers(-9, 9, 6)]) for i in range(300)]
-    table += [(i, table[0][1]) for i in range(300, 320)] + [(500, None), (501, [1, None, 1, 1, 1, 1]), (None, [1] * 6), (502, [1, 2])]
+    table += [(i, table[0][1]) for i in range(300, 320)] + [(500, None), (501, [1, None, 1, 1, 1, 1]), (None, [1] * 6), (502, [1, 2]), (550, [])]
     vectors = spark.createDataFrame(table, "id long, vector array<long>")
     got = {tuple(r) for r in topk.top_k(vectors, vectors.where("id % 50 = 0 or id = 502")).collect()}
     usable = [(i, v) for i, v in table[:320]]

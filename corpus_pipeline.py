@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.llm import bpe, exact_dedup, mixing, quality, similar
 from shoplake.llm.storage import saved
@@ -13,7 +12,7 @@ from shoplake.sources.tables import read_table
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, does not reject."""
     model = quality.train_on_tables(spark, root)
-    return quality.score(docs, model, "_score").where(F.col("_score") >= quality.LEAST_SCORE).drop("_score")
+    return docs.where(quality.score("text", model) >= quality.LEAST_SCORE)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,7 +45,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the stages to the table ``documents`` below ``root``; each is written before the next reads it."""
+    """Apply the stages to the table ``documents`` below ``root``; each is written before the next reads it.
+
+    Null texts count as empty, repeated rows as copies; an empty table gives an empty result. Other columns
+    pass through, whatever their names.
+    """
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES[:-1]:
         docs = saved(stage(spark, docs, root), name)

@@ -148,12 +148,46 @@ def texts_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(places, "doc_id").select(F.explode("places").alias("pivot"), "doc_id", "text")
 
 
-def compared(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
-    """(pivot, doc_id, differences, listed, far, bound): how each member differs from its pivot.
+def beside_pivots(texts: DataFrame) -> DataFrame:
+    """(pivot, doc_id, text, centre): each member beside the text of its pivot."""
+    centres = texts.where("doc_id = pivot").select("pivot", F.col("text").alias("centre"))
+    return texts.where("doc_id <> pivot").join(centres, "pivot").select("pivot", "doc_id", "text", "centre")
+
+
+def sets_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+    """Each batch of ``beside_pivots`` with (size, added, removed, far, bound) for every member.
 
     With p elements in the pivot, a added and d removed ones in a member, the member matches if
-    ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p. ``differences`` has
-    the added elements first, each kind from rare to common.
+    ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p.
+    """
+    hasher, last, centre = WordHasher(lower=True), None, None
+    for batch in batches:
+        rows = []
+        for own, text in zip(shingle_sets(encoded(batch.column("text")), hasher), batch.column("centre").to_pylist()):
+            if text != last:  # the join puts the members of a pivot in a row
+                last, centre = text, next(shingle_sets([text.encode()], hasher))
+            added, removed = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, centre), (centre, own)))
+            rows.append((len(own), added, removed, 100 * len(removed) + percent * len(added), (100 - percent) * len(centre)))
+        yield batch, rows
+
+
+def links_to_pivots(texts: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): each pivot and the members that match it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, rows in sets_apart(batches, percent):
+            found = batch.filter(pa.array([far <= bound for *_, far, bound in rows], pa.bool_()))
+            yield pa.RecordBatch.from_arrays([found.column("pivot"), found.column("doc_id")], ["src", "dst"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return beside_pivots(texts).mapInArrow(run, f"src {kind}, dst {kind}")
+
+
+def differences(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
+    """(pivot, doc_id, differences, listed, far, bound): how each member differs from its pivot.
+
+    ``differences`` has the added elements first, each kind from rare to common; for ``far`` and
+    ``bound`` see ``sets_apart``.
 
     The first ``listed`` differences hold one that any other match of the member has too. Two
     members match if (100 + percent) * common differences >= the sum of their ``far`` - bound.
@@ -162,38 +196,31 @@ def compared(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
     less in common with the pivot than with any match shares added elements with the match, so
     that as many of them as two matches may differ by suffice.
     """
-    centres = texts.where("doc_id = pivot").select("pivot", F.col("text").alias("centre"))
-    both = texts.where("doc_id <> pivot").join(centres, "pivot").select("pivot", "doc_id", "text", "centre")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, last, centre = WordHasher(lower=True), None, None
-        for batch in batches:
-            differences, numbers = [], []
-            sets = shingle_sets(encoded(batch.column("text")), hasher)
-            for own, text in zip(sets, batch.column("centre").to_pylist()):
-                if text != last:  # the join puts the members of a pivot in a row
-                    last, centre = text, next(shingle_sets([text.encode()], hasher))
-                added, removed = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, centre), (centre, own)))
-                far, bound = 100 * len(removed) + percent * len(added), (100 - percent) * len(centre)
+        for batch, rows in sets_apart(batches, percent):
+            found, numbers = [], []
+            for size, added, removed, far, bound in rows:
                 common = -(-far // (100 + percent)) if far <= bound else -(-(far - bound) // 100)
                 listed = max(0, len(added) + len(removed) - max(1, common) + 1)
-                fewest = fewest_common(len(own), percent)
-                if fewest > len(own) - len(added):
-                    listed = min(listed, len(own) - fewest + 1)
-                differences += [np.concatenate([x[np.argsort(ranks(x, shared.value), kind="stable")] for x in (added, removed)])]
+                fewest = fewest_common(size, percent)
+                if fewest > size - len(added):
+                    listed = min(listed, size - fewest + 1)
+                found += [np.concatenate([x[np.argsort(ranks(x, shared.value), kind="stable")] for x in (added, removed)])]
                 numbers.append((listed, far, bound))
             columns = [pa.array(x, pa.int64()) for x in zip(*numbers)] or [pa.array([], pa.int64())] * 3
-            columns = [batch.column("pivot"), batch.column("doc_id"), array_column(differences), *columns]
+            columns = [batch.column("pivot"), batch.column("doc_id"), array_column(found), *columns]
             yield pa.RecordBatch.from_arrays(columns, ["pivot", "doc_id", "differences", "listed", "far", "bound"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return both.mapInArrow(run, f"pivot {kind}, doc_id {kind}, differences array<long>, listed long, far long, bound long")
+    schema = f"pivot {kind}, doc_id {kind}, differences array<long>, listed long, far long, bound long"
+    return beside_pivots(texts).mapInArrow(run, schema)
 
 
 def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int, with_first: bool) -> DataFrame:
     """(src, dst): links between members of one pivot that are in different groups.
 
-    They meet in the lists of their differences from the pivot, see ``compared``. Either each
+    They meet in the lists of their differences from the pivot, see ``differences``. Either each
     member is compared ``with_first``, one member of its list, or with all of other groups.
     """
     members = found.select(
@@ -245,12 +272,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = saved(members.drop("own").join(pivots, "key").where("doc_id <> pivot"), "members")
     discard(together)
     texts = saved(texts_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "texts")
-    found = saved(compared(texts, percent, level), "compared")
+    groups = saved(connected_components(saved(links_to_pivots(texts, percent), "links")), "groups")
+    # Only members whose lists are still unsettled need their differences, which are larger than texts.
+    apart = saved(unsettled_members(members, groups), "unsettled")
+    apart = apart.unionByName(apart.select("pivot", F.col("pivot").alias("doc_id")).distinct())
+    unsettled = saved(differences(texts.join(apart, ["pivot", "doc_id"], "left_semi"), percent, level), "differences")
     discard(texts)
-    links = found.where("far <= bound").select(F.col("pivot").alias("src"), F.col("doc_id").alias("dst"))
-    groups = saved(connected_components(links), "groups")
-    unsettled = found.join(unsettled_members(members, groups), ["pivot", "doc_id"], "left_semi")
-    unsettled = saved(unsettled, "unsettled")
     # First unite large groups through one member of each list, so that few pairs are left apart.
     for with_first in (True, False):
         others = saved(links_beside_pivots(unsettled, groups, percent, with_first), "links")

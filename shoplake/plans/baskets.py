@@ -171,7 +171,7 @@ def user_identity_clusters(users: DataFrame) -> DataFrame:
     """
     u = users.where(F.col("id").isNotNull())
     by_email = u.where(F.col("email").isNotNull()).select("id", fold(F.col("email"), strip=True).alias("k"))
-    by_name = u.where(F.col("name").isNotNull() & F.col("created_at").isNotNull() & (F.col("created_at") != "")).select(
+    by_name = u.where(F.col("name").isNotNull() & F.col("created_at").isNotNull() & (F.col("created_at").cast("string") != "")).select(
         "id", F.concat_ws("\u0001", fold(F.col("name"), strip=True), F.col("created_at").cast("string")).alias("k")
     )
     keyed = by_email.withColumn("kind", F.lit("e")).unionByName(by_name.withColumn("kind", F.lit("n"))).distinct()

@@ -2,8 +2,8 @@
 
 The strict job replaces the seven CSV-sourced tables and product_details together or
 not at all: every input is typed and written to a staging folder once (one pass over
-the CSV), checks run on the staged Parquet, and tables switch to their staged folders
-only when every check passed. The quarantining job instead sets rejected rows aside,
+the CSV), checks run on the staged Parquet, and one version record lets the tables consist
+of their staged folders only when every check passed. The quarantining job instead sets rejected rows aside,
 naming the first rule each breaks, and publishes the rest.
 """
 
@@ -18,6 +18,7 @@ from shoplake.operators.details import checked_records, latest_details
 from shoplake.operators.load import cast_to_spec
 from shoplake.operators.quality import first_broken_rule, row_flags
 from shoplake.operators.warehouse import Warehouse
+from shoplake.plans import reports
 from shoplake.schema import CSV_TABLES, SHOP_TABLES, SPECS
 from shoplake.sources.csv import csv_scan_by_name
 from shoplake.sources.feed import known_records, typed_records
@@ -134,7 +135,7 @@ def run_all(spark: SparkSession, wh: Warehouse, csv_paths: dict[str, str], pages
     products = spark.read.parquet(staged["products"])
     staged["product_details"] = wh.stage("product_details", latest_details(checked_records(pages, products)))
     wh.publish(staged)
-    return row_count_audit({t.name: wh.table(t.name) for t in SHOP_TABLES})
+    return row_count_audit(wh.tables(*[t.name for t in SHOP_TABLES]))
 
 
 def run_all_with_quarantine(spark: SparkSession, wh: Warehouse, csv_paths: dict[str, str], pages: DataFrame) -> DataFrame:
@@ -174,5 +175,36 @@ def run_all_with_quarantine(spark: SparkSession, wh: Warehouse, csv_paths: dict[
     staged["product_details"] = wh.stage("product_details", latest_details(known.where(F.col("valid"))))
     staged[QUARANTINE] = wh.stage(QUARANTINE, reduce(lambda a, b: a.unionByName(b), rejects + [feed_rejects]))
     wh.publish(staged)
-    names = [t.name for t in SHOP_TABLES] + [QUARANTINE]
-    return row_count_audit({n: wh.table(n) for n in names})
+    return row_count_audit(wh.tables(*[t.name for t in SHOP_TABLES], QUARANTINE))
+
+
+# --------------------------------------------------------------- nightly_reports
+#: The business reports of each night and the tables they read.
+REPORTS = {
+    reports.sales_volume: ["shop_orders"],
+    reports.priciest_products: ["products"],
+    reports.first_order_dates: ["shop_users", "shop_orders"],
+    reports.average_ticket: ["shop_orders"],
+    reports.best_sellers: ["products", "order_items"],
+    reports.inactive_users: ["shop_users", "shop_orders"],
+    reports.order_reconciliation: ["shop_orders", "order_items"],
+    reports.sales_by_rating_band: ["products", "product_details", "order_items"],
+    reports.top_spenders: ["shop_users", "shop_orders", "order_items", "product_details"],
+    reports.stockout_risk: ["products", "product_details", "categories", "order_items"],
+}
+
+
+def nightly_reports(spark: SparkSession, wh: Warehouse, csv_paths: dict[str, str], pages: DataFrame) -> DataFrame:
+    """Load the shop tables with quarantine, then store all ten business reports: report, row_count.
+
+    The reports read one version of the tables, whatever is published while they run, and appear
+    together, each as a table under its name that replaces the previous night's.
+    """
+    run_all_with_quarantine(spark, wh, csv_paths, pages)
+    version, staged, rows = wh.version(), {}, []
+    for report, names in REPORTS.items():
+        name = report.__name__
+        staged[name] = wh.stage(name, report(*[wh.table(n, version) for n in names]))
+        rows.append((name, spark.read.parquet(staged[name]).count()))
+    wh.publish(staged)
+    return spark.createDataFrame(rows, "report string, row_count bigint")

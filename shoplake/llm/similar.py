@@ -20,7 +20,8 @@ are still in different groups: first with one member of the list, then with the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ PERCENT = 80
 COUNTERS = 1 << 18
 #: Largest size that the boundary between light and heavy sets may take.
 LIGHTEST = 64
+#: Parts in which texts are sent to their pivots; the disk for shuffles shrinks with their number.
+SLICES = 4
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, k: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -171,6 +174,13 @@ def sets_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tupl
         yield batch, rows
 
 
+def in_slices(texts: DataFrame, compare: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """``compare`` applied to the texts of some pivots after others, so that only a part of them is shuffled at a time."""
+    part = F.pmod(F.xxhash64("pivot"), F.lit(SLICES))
+    parts = [saved(compare(texts.where(part == i)), purpose) for i in range(SLICES)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def links_to_pivots(texts: DataFrame, percent: int) -> DataFrame:
     """(src, dst): each pivot and the members that match it."""
 
@@ -272,11 +282,14 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = saved(members.drop("own").join(pivots, "key").where("doc_id <> pivot"), "members")
     discard(together)
     texts = saved(texts_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "texts")
-    groups = saved(connected_components(saved(links_to_pivots(texts, percent), "links")), "groups")
+    groups = saved(connected_components(in_slices(texts, lambda part: links_to_pivots(part, percent), "links")), "groups")
     # Only members whose lists are still unsettled need their differences, which are larger than texts.
     apart = saved(unsettled_members(members, groups), "unsettled")
     apart = apart.unionByName(apart.select("pivot", F.col("pivot").alias("doc_id")).distinct())
-    unsettled = saved(differences(texts.join(apart, ["pivot", "doc_id"], "left_semi"), percent, level), "differences")
+    apart = saved(apart, "unsettled")
+    unsettled = in_slices(
+        texts, lambda part: differences(part.join(apart, ["pivot", "doc_id"], "left_semi"), percent, level), "differences"
+    )
     discard(texts)
     # First unite large groups through one member of each list, so that few pairs are left apart.
     for with_first in (True, False):

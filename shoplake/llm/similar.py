@@ -252,8 +252,13 @@ def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int, with_
     near &= (100 + percent) * F.least("a.size", "b.size") >= excess
     pairs = a.join(b, near).select("a.pivot", F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"), excess.alias("excess"))
     side = lambda name: found.select("pivot", F.col("doc_id").alias(name), F.col("differences").alias(f"of_{name}"))
-    met = saved(pairs.distinct(), "pairs").join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
-    return met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess")).select("src", "dst")
+    pairs = saved(pairs.distinct(), "pairs")
+    met = pairs.join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
+    met = met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess"))
+    links = saved(met.select("src", "dst"), "links")
+    discard(grouped)
+    discard(pairs)
+    return links
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -287,13 +292,14 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     apart = saved(unsettled_members(members, groups), "unsettled")
     apart = apart.unionByName(apart.select("pivot", F.col("pivot").alias("doc_id")).distinct())
     apart = saved(apart, "unsettled")
+    discard(members)
     unsettled = in_slices(
         texts, lambda part: differences(part.join(apart, ["pivot", "doc_id"], "left_semi"), percent, level), "differences"
     )
     discard(texts)
     # First unite large groups through one member of each list, so that few pairs are left apart.
     for with_first in (True, False):
-        others = saved(links_beside_pivots(unsettled, groups, percent, with_first), "links")
+        others = links_beside_pivots(unsettled, groups, percent, with_first)
         stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
         groups = saved(connected_components(stars.unionByName(others)), "groups")
     result = listed.join(groups, listed["doc_id"] == groups["node"], "left")

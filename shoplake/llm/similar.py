@@ -40,7 +40,7 @@ PERCENT = 80
 COUNTERS = 1 << 18
 #: Largest size that the boundary between light and heavy sets may take.
 LIGHTEST = 64
-#: Parts in which texts are sent to their pivots; the disk for shuffles shrinks with their number.
+#: Parts in which rows are sent to their pivots; the disk for shuffles shrinks with their number.
 SLICES = 4
 
 
@@ -174,10 +174,10 @@ def sets_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tupl
         yield batch, rows
 
 
-def in_slices(texts: DataFrame, compare: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
-    """``compare`` applied to the texts of some pivots after others, so that only a part of them is shuffled at a time."""
+def in_slices(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """``compare`` applied to the rows of some pivots after others, so that only a part of them is shuffled at a time."""
     part = F.pmod(F.xxhash64("pivot"), F.lit(SLICES))
-    parts = [saved(compare(texts.where(part == i)), purpose) for i in range(SLICES)]
+    parts = [saved(compare(rows.where(part == i)), purpose) for i in range(SLICES)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -227,36 +227,50 @@ def differences(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
     return beside_pivots(texts).mapInArrow(run, schema)
 
 
-def links_beside_pivots(found: DataFrame, groups: DataFrame, percent: int, with_first: bool) -> DataFrame:
+def with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the group that each document is in so far; one without links is its own group."""
+    placed = members.join(groups, members["doc_id"] == groups["node"], "left").drop("node")
+    return placed.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def lists_apart(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (pivot, element, component, ...) whose list spans several groups."""
+    lists = members.groupBy("pivot", "element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(lists.where("low < high"), ["pivot", "element"], "left_semi")
+
+
+def difference_lists(found: DataFrame, groups: DataFrame) -> DataFrame:
+    """(pivot, doc_id, far, bound, size, component, element): the lists in which members of one pivot may still match."""
+    listed = F.slice("differences", F.lit(1), F.col("listed").cast("int")).alias("elements")
+    # The group is looked up before a member becomes a row for each element.
+    members = with_components(found.select("pivot", "doc_id", "far", "bound", F.size("differences").alias("size"), listed), groups)
+    return lists_apart(members.select("*", F.explode("elements").alias("element")).drop("elements"))
+
+
+def links_beside_pivots(members: DataFrame, found: DataFrame, percent: int, with_first: bool) -> DataFrame:
     """(src, dst): links between members of one pivot that are in different groups.
 
-    They meet in the lists of their differences from the pivot, see ``differences``. Either each
-    member is compared ``with_first``, one member of its list, or with all of other groups.
+    They meet in their ``difference_lists``. Either each member is compared ``with_first``, one
+    member of its list, or with all of other groups. ``found`` has the differences.
     """
-    members = found.select(
-        "pivot", "doc_id", "far", "bound", F.size("differences").alias("size"),
-        F.explode(F.slice("differences", F.lit(1), F.col("listed").cast("int"))).alias("element"),
-    )
-    grouped = members.join(groups, members["doc_id"] == groups["node"], "left").drop("node")
-    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
-    lists = grouped.groupBy("pivot", "element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    grouped = saved(grouped.join(lists.where("low < high").select("pivot", "element"), ["pivot", "element"]), "differences")
-    a, b, apart = grouped.alias("a"), grouped.alias("b"), F.col("a.component") < F.col("b.component")
+    a, b, apart = members.alias("a"), members.alias("b"), F.col("a.component") < F.col("b.component")
     if with_first:
         first = F.min(F.struct(F.xxhash64("doc_id").alias("mark"), "doc_id", "component", "far", "size")).alias("first")
-        b = grouped.groupBy("pivot", "element").agg(first).select("pivot", "element", "first.*").alias("b")
+        b = members.groupBy("pivot", "element").agg(first).select("pivot", "element", "first.*").alias("b")
         apart = F.col("a.component") != F.col("b.component")
     near = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.element") == F.col("b.element"))
     near &= apart
     excess = F.col("a.far") + F.col("b.far") - F.col("a.bound")
     near &= (100 + percent) * F.least("a.size", "b.size") >= excess
     pairs = a.join(b, near).select("a.pivot", F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"), excess.alias("excess"))
-    side = lambda name: found.select("pivot", F.col("doc_id").alias(name), F.col("differences").alias(f"of_{name}"))
     pairs = saved(pairs.distinct(), "pairs")
-    met = pairs.join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
-    met = met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess"))
-    links = saved(met.select("src", "dst"), "links")
-    discard(grouped)
+
+    def matching(part: DataFrame) -> DataFrame:
+        side = lambda name: part.select("pivot", F.col("doc_id").alias(name), F.col("differences").alias(f"of_{name}"))
+        met = pairs.join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
+        return met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess")).select("src", "dst")
+
+    links = in_slices(found, matching, "links")
     discard(pairs)
     return links
 
@@ -298,10 +312,13 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     discard(texts)
     # First unite large groups through one member of each list, so that few pairs are left apart.
+    members = in_slices(unsettled, lambda part: difference_lists(part, groups), "lists")
     for with_first in (True, False):
-        others = links_beside_pivots(unsettled, groups, percent, with_first)
+        others = links_beside_pivots(members, unsettled, percent, with_first)
         stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
         groups = saved(connected_components(stars.unionByName(others)), "groups")
+        if with_first:
+            members = saved(lists_apart(with_components(members.drop("component"), groups)), "lists")
     result = listed.join(groups, listed["doc_id"] == groups["node"], "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -1,4 +1,4 @@
-"""The sales fact table, which reports read instead of joining, and the share of guest checkouts."""
+"""The sales fact table, which reports read instead of joining, the share of guest checkouts, and kept delivery promises."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.money import cents, from_cents
+from shoplake.functions.text import fold
 from shoplake.operators.warehouse import Warehouse
 from shoplake.sources.tables import read_tables
 
@@ -108,3 +109,54 @@ SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, orders, g
        revenue, guest_revenue, CASE WHEN revenue <> 0 THEN guest_revenue::DOUBLE / revenue::DOUBLE END AS guest_revenue_share
 FROM m
 """
+
+
+def delivery_promise_by_zone(shipments: DataFrame, orders: DataFrame, users: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per shipping zone: shipped orders, those delivered, and those delivered within the promised days.
+
+    An order belongs to each zone of its buyers' country; the promise is the lowest one there. It is
+    delivered when all its shipments are, and on time when each took no longer than promised.
+    Shipments without both dates, or that arrive before they leave, are not delivered.
+    """
+    zones = regions.where("estimated_days is not null").select(
+        fold("country_code", strip=True).alias("country"), "shipping_zone", "estimated_days"
+    )
+    buyers = users.select(F.col("id").alias("buyer"), fold("country_code", strip=True).alias("country"))
+    promises = buyers.join(zones, "country").groupBy("buyer", "shipping_zone").agg(F.min("estimated_days").alias("promised"))
+    promises = promises.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = orders.select("id", F.col("user_id").alias("buyer"), F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int").alias("part"))
+    placed = placed.join(promises, ["buyer", "part"]).groupBy("id", "shipping_zone").agg(F.min("promised").alias("promised"))
+    days = F.datediff("delivered_date", "shipped_date")
+    sent = shipments.groupBy("order_id").agg(
+        F.min(F.coalesce(days >= 0, F.lit(False))).alias("delivered"), F.max(days).alias("days")
+    )
+    counted = placed.join(sent, placed["id"] == sent["order_id"]).groupBy("shipping_zone").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("delivered").alias("delivered_orders"),
+        F.count_if(F.col("delivered") & (F.col("days") <= F.col("promised"))).alias("on_time_orders"),
+    )
+    share = F.when(F.col("delivered_orders") > 0, F.col("on_time_orders") / F.col("delivered_orders"))
+    return counted.withColumn("on_time_share", share)
+
+
+def delivery_promise_by_zone_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_promise_by_zone(*read_tables(spark, root, "shipments", "shop_orders", "shop_users", "shipping_regions"))
+
+
+DELIVERY_PROMISE_BY_ZONE_SQL = """
+WITH p AS (
+  SELECT o.id, r.shipping_zone, min(r.estimated_days) AS promised
+  FROM shop_orders o JOIN shop_users u ON u.id = o.user_id
+  JOIN shipping_regions r ON lower(strip_accents(trim(r.country_code))) = lower(strip_accents(trim(u.country_code)))
+  WHERE r.estimated_days IS NOT NULL GROUP BY ALL
+),
+d AS (
+  SELECT p.id, p.shipping_zone, bool_and(coalesce(s.delivered_date >= s.shipped_date, false)) AS delivered,
+         bool_and(coalesce(date_diff('day', s.shipped_date, s.delivered_date) <= p.promised, false)) AS in_time
+  FROM p JOIN shipments s ON s.order_id = p.id GROUP BY ALL
+)
+SELECT shipping_zone, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered_orders,
+       count(*) FILTER (WHERE delivered AND in_time) AS on_time_orders,
+       CASE WHEN delivered_orders > 0 THEN on_time_orders / delivered_orders END AS on_time_share
+FROM d GROUP BY shipping_zone
+"""

@@ -17,6 +17,7 @@ def test_facts_equal_sql(spark):
     tables = read_tables(spark, ROOT, "order_items", "shop_orders", "shop_users", "products")
     assert_same_rows(facts.sales_facts(*tables), facts.SALES_FACTS_SQL, ROOT)
     assert_same_rows(facts.guest_checkout_share_job(spark, ROOT), facts.GUEST_CHECKOUT_SHARE_SQL, ROOT)
+    assert_same_rows(facts.delivery_promise_by_zone_job(spark, ROOT), facts.DELIVERY_PROMISE_BY_ZONE_SQL, ROOT)
 
 
 def test_stored_facts_keep_each_line_once_and_are_replaced(spark):

@@ -287,3 +287,28 @@ def test_files_with_another_column_order_never_swap(spark, tmp_path):
     (tmp_path / "b.csv").write_text("name,id\nLuis,2\n")
     with pytest.raises(Exception):
         csv_scan_by_name(spark, str(tmp_path), ["id", "name"]).collect()
+
+
+def test_large_exports_are_split_unless_fields_hold_line_ends(spark, tmp_path):
+    from shoplake.sources.csv import csv_scan_by_name
+
+    plain = "id,name\n" + "".join(f'{i},"name, ""{i}"""\n' for i in range(20_000))
+    folder = tmp_path / "an export"
+    folder.mkdir()
+    (folder / "plain.csv").write_text(plain)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        rows = csv_scan_by_name(spark, str(folder), ["id", "name"])
+        assert rows.rdd.getNumPartitions() > 3
+        assert {tuple(r) for r in rows.collect()} == {(str(i), f'name, "{i}"') for i in range(20_000)}
+        # Made-up fields with line ends of both kinds, beside a file that has none.
+        (folder / "lines.csv").write_text('id,name\n-1,"a\nb"\n', newline="")
+        (folder / "returns.csv").write_text('id,name\n-2,"c\rd"\n', newline="")
+        (folder / "other_ends.csv").write_text('id,name\r\n-3," e"\r\n-4,\r\n-5,""\r\n', newline="")
+        rows = csv_scan_by_name(spark, str(folder), ["name", "id"])
+        assert rows.rdd.getNumPartitions() > 3 and rows.count() == 20_005
+        found = {r.id: r.name for r in rows.where("id < 0").collect()}
+        assert found == {"-1": "a\nb", "-2": "c\rd", "-3": " e", "-4": None, "-5": ""}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

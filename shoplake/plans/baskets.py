@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.text import fold
 from shoplake.operators.graph import connected_components, weighted_pagerank
+from shoplake.plans.common import dealt
 from shoplake.sources.tables import read_table
 
 
@@ -34,12 +35,8 @@ def pair_counts(items: DataFrame, min_orders: int = 1, max_chunk: int = 256) ->
     one; ordinary baskets are a single chunk. Pairs are then counted with map-side
     partial aggregation.
     """
-    lines = (
-        items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .repartition("order_id")
-        .distinct()
-    )
+    lines = items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id")
+    lines = dealt(lines, "order_id").distinct()
     sized = lines.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
     sized = sized.withColumn("chunks", F.ceil(F.col("k") / max_chunk).cast("int")).withColumn(
         "chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")).cast("int")

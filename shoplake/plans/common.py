@@ -15,6 +15,23 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.money import line_cents
 
+#: Rows that one task takes of a large table; they bound the memory of its sorts and hash tables.
+ROWS_PER_TASK = 500_000
+
+
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt by ``key`` so that tasks do not grow with the table.
+
+    Spark merges small shuffle partitions until there is one for each core, and a compressed one
+    holds many rows. A table with more than ``ROWS_PER_TASK`` rows a core is dealt over a number of
+    partitions that follows its rows, which Spark leaves as they are.
+    """
+    spark, count = rows.sparkSession, rows.count()
+    if count <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return rows.repartition(key)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, -(-count // ROWS_PER_TASK)), key)
+
 
 def lines_by_product(items: DataFrame) -> DataFrame:
     """Per product_id: line rows, summed quantity (null if all null) and amount in cents."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.details import checked_records
+from shoplake.plans.common import dealt
 from shoplake.sources.tables import read_tables
 
 
@@ -25,9 +26,9 @@ def stock_balance_between_runs(pages: DataFrame, products: DataFrame, items: Dat
     last = F.max_by(F.struct("fetch_id", day.alias("day"), "stock"), F.struct("fetch_id", "pos")).alias("last")
     records = checked_records(pages, products).groupBy("product_id", "run_id").agg(last).select("product_id", "run_id", "last.*")
 
-    dated = orders.where("id is not null and order_date is not null").groupBy("id").agg(F.min("order_date").alias("day"))
+    dated = dealt(orders.where("id is not null and order_date is not null").select("id", "order_date"), "id").groupBy("id").agg(F.min("order_date").alias("day"))
     lines = items.where("quantity is not null and product_id is not null").select("id", "order_id", "product_id", "quantity")
-    lines = lines.join(dated.withColumnRenamed("id", "order_id"), "order_id").dropDuplicates(["order_id", "id"])
+    lines = dealt(lines, "order_id").join(dated.withColumnRenamed("id", "order_id"), "order_id").dropDuplicates(["order_id", "id"])
     sales = lines.groupBy("product_id", "day").agg(F.sum("quantity").alias("units"))
 
     steps = records.select("product_id", "day", "run_id", "fetch_id", "stock", F.lit(0).cast("long").alias("units")).unionByName(

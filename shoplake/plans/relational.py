@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import year_range
 from shoplake.functions.money import cents, from_cents, line_cents, rounded_mean
 from shoplake.operators.warehouse import Warehouse
+from shoplake.plans.common import dealt
 from shoplake.plans.reports import CRITICAL_LABEL, LOW_LABEL, order_reconciliation, rating_band
 from shoplake.schema import SHOP_TABLES
 from shoplake.session import new_work_dir
@@ -266,7 +267,7 @@ AGG_COUNT_SQL = "SELECT order_id, count(*) AS rows FROM order_items GROUP BY ord
 
 def agg_count_distinct(items: DataFrame) -> DataFrame:
     """Exact distinct products per order next to a plain count."""
-    return items.groupBy("order_id").agg(
+    return dealt(items.select("order_id", "product_id"), "order_id").groupBy("order_id").agg(
         F.count_distinct("product_id").alias("distinct_products"), F.count(F.lit(1)).alias("lines")
     )
 

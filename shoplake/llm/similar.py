@@ -1,14 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles, and its groups.
 
-The join is size-aware. Two sets that are similar enough share elements among their rarest
-ones, so only those are listed:
-
-* light (small) sets list every pair of their rarest elements, which hardly ever meet by chance;
-* heavy (large) sets, for which pairs would be too many, list single elements, and so do the
-  small sets that are large enough to match a heavy one. These inverted lists are then scanned.
-
-The boundary is the size at which listing and scanning cost least, from the size counts and
-element frequencies of the whole corpus.
+Each set is cut into parts by the hashes of its elements, slightly more parts than the elements in
+which two similar sets of that size can differ. At least one part is then the same in both, and
+documents meet in a list for each part. A part holds a few elements, so sets hardly ever share one by
+chance, however large the corpus. Of the parts, only those with the most rare elements are listed.
 
 A list may hold a third of all documents, so its members are not paired with each other. Each
 is compared with one member, the pivot. Two members that both match the pivot are in one group
@@ -19,7 +14,7 @@ are still in different groups: first with one member of the list, then with the
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -38,9 +33,7 @@ SHINGLE = 5
 PERCENT = 80
 #: Counters that estimate how frequent elements are; their number bounds what the driver holds.
 COUNTERS = 1 << 18
-#: Largest size that the boundary between light and heavy sets may take.
-LIGHTEST = 64
-#: Parts in which rows are sent to their pivots; the disk for shuffles shrinks with their number.
+#: Parts in which rows are sent to their lists and pivots; the disk for shuffles shrinks with their number.
 SLICES = 4
 
 
@@ -67,41 +60,69 @@ def array_column(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def corpus_counts(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Occurrences per counter of hashed elements, and the number of sets of each size up to LIGHTEST."""
+def corpus_counts(docs: DataFrame) -> np.ndarray:
+    """Occurrences per counter of hashed elements."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = WordHasher(lower=True), np.zeros(COUNTERS + LIGHTEST + 1, np.int64)
+        hasher, counts = WordHasher(lower=True), np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for s in shingle_sets(encoded(batch.column("text")), hasher):
                 np.add.at(counts, (s % np.uint64(COUNTERS)).astype(np.int64), 1)
-                if len(s) <= LIGHTEST:
-                    counts[COUNTERS + len(s)] += 1
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
     rows = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    found, counts = rows.toPandas(), np.zeros(COUNTERS + LIGHTEST + 1, np.int64)
+    found, counts = rows.toPandas(), np.zeros(COUNTERS, np.int64)
     counts[found["counter"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts[:COUNTERS], counts[COUNTERS:]
+    return counts
 
 
-def light_boundary(frequencies: np.ndarray, sizes: np.ndarray, percent: int) -> int:
-    """The largest size of a light set: where rows listed plus rows scanned are fewest.
+def most_apart(sizes: int, percent: int) -> int:
+    """Elements that are in only one of two similar sets with ``sizes`` elements together, at most."""
+    return (100 - percent) * sizes // (100 + percent)
 
-    A scan meets as many other sets as a rare element has: the occurrences that the lowest
-    counters hold beyond an even spread.
-    """
-    rare = np.sort(frequencies)[: max(1, len(frequencies) * (100 - percent) // 100)]
-    scan = 1 + max(0.0, float(rare.var() / max(rare.mean(), 1)))
-    singles = [s - fewest_common(s, percent) + 1 for s in range(len(sizes))]
 
-    def cost(boundary: int) -> float:
-        pairs = sum(sizes[s] * math.comb(singles[s] + 1, 2) for s in range(2, boundary + 1))
-        lists = sum(sizes[s] * singles[s] for s in range(1, len(sizes)) if 100 * s >= percent * (boundary + 1))
-        return pairs + lists * (1 + scan)
+class PartKeys:
+    """Keys of the parts of sets; similar sets have at least one of them in common.
+
+    Sizes fall into classes such that similar sets are in one class or in neighbouring ones. A set is cut
+    once with its own class and once with the next, as the number of parts follows the class.
 
-    return min(range(len(sizes)), key=cost)
+    Sets that differ in d elements differ in at most d parts. Parts are ranked by their content, so
+    the highest one that is the same in both is among the d + 1 highest of each: only those are listed.
+    """
+
+    def __init__(self, percent: int, level: np.ndarray):
+        self.percent, self.classes, self.cuts = percent, [1], {}
+        frequency = level >> np.uint64(56)
+        self.rare = frequency <= np.median(frequency) + 8  # up to twice as frequent as usual
+
+    def of(self, elements: np.ndarray) -> np.ndarray:
+        """The keys of a set, given as sorted hashes."""
+        n, percent = len(elements), self.percent
+        if not n:
+            return elements
+        while self.classes[-3:][0] <= n:
+            self.classes.append(self.classes[-1] * 100 // percent + 1)
+        own = bisect_right(self.classes, n) - 1
+        rare = self.rare[(elements % np.uint64(COUNTERS)).astype(np.int64)]
+        sums, rares = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
+        np.cumsum(mix(elements), out=sums[1:])
+        np.cumsum(rare, out=rares[1:])
+        return np.concatenate([self.in_class(elements, sums, rares, c) for c in (own, own + 1)])
+
+    def in_class(self, elements: np.ndarray, sums: np.ndarray, rares: np.ndarray, size_class: int) -> np.ndarray:
+        n, largest = len(elements), self.classes[size_class + 1] - 1
+        if size_class not in self.cuts:
+            apart = most_apart(2 * largest, self.percent)
+            parts = np.arange(apart + 1 + (apart // 2 + 3 if apart else 0), dtype=np.uint64)
+            self.cuts[size_class] = parts * np.uint64((2**64 - 1) // len(parts)), mix(parts + np.uint64(size_class << 40))
+        cuts, marks = self.cuts[size_class]
+        bounds = np.append(np.searchsorted(elements, cuts), n)
+        keys = mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ marks)
+        rank = np.minimum(rares[bounds[1:]] - rares[bounds[:-1]], np.uint64(255)) << np.uint64(56) | keys >> np.uint64(8)
+        rest = len(keys) - 1 - most_apart(n + min(largest, 100 * n // self.percent), self.percent)
+        return keys[np.argpartition(rank, rest)[rest:]]
 
 
 def ranks(elements: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -109,31 +130,20 @@ def ranks(elements: np.ndarray, level: np.ndarray) -> np.ndarray:
     return level[(elements % np.uint64(COUNTERS)).astype(np.int64)] | (elements >> np.uint64(8))
 
 
-def listings(docs: DataFrame, percent: int, boundary: int, shared: Broadcast) -> DataFrame:
+def listings(docs: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
     """(doc_id, n_shingles, own, keys): the lists that each document stands in.
 
     ``own`` is small if most shingles of the document are frequent, so that it has little of its own.
     """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, level = WordHasher(lower=True), shared.value
+        hasher, level, parts = WordHasher(lower=True), shared.value, PartKeys(percent, shared.value)
         for batch in batches:
             sizes, own_parts, keys = [], [], []
             for s in shingle_sets(encoded(batch.column("text")), hasher):
-                n = len(s)
-                sizes.append(n)
-                prefix = n - fewest_common(n, percent) + 1
-                ranked = ranks(s, level)
-                own_parts.append(-int(1000 * (ranked >> np.uint64(56)).mean()) if n else 0)
-                if 0 < prefix + 1 < n:
-                    ranked = np.partition(ranked, prefix)[: prefix + 1]
-                ranked = np.sort(ranked)
-                alone = n == 1 or 100 * n >= percent * (boundary + 1)
-                own = ranked[:prefix] if alone else ranked[:0]
-                if 1 < n <= boundary:
-                    i, j = np.triu_indices(min(prefix + 1, n), 1)
-                    own = np.concatenate([own, mix(ranked[i] ^ mix(ranked[j]))])
-                keys.append(own)
+                sizes.append(len(s))
+                own_parts.append(-int(1000 * (ranks(s, level) >> np.uint64(56)).mean()) if len(s) else 0)
+                keys.append(parts.of(s))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(own_parts, pa.int64()), array_column(keys)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "own", "keys"])
 
@@ -174,9 +184,9 @@ def sets_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tupl
         yield batch, rows
 
 
-def in_slices(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+def in_slices(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], purpose: str, by: str = "pivot") -> DataFrame:
     """``compare`` applied to the rows of some pivots after others, so that only a part of them is shuffled at a time."""
-    part = F.pmod(F.xxhash64("pivot"), F.lit(SLICES))
+    part = F.pmod(F.xxhash64(by), F.lit(SLICES))
     parts = [saved(compare(rows.where(part == i)), purpose) for i in range(SLICES)]
     return reduce(DataFrame.unionByName, parts)
 
@@ -283,23 +293,18 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     to. Documents without words are linked with nothing. Rows that repeat a doc_id count as one
     document with the links of each; a null doc_id has no links and stays null.
     """
-    frequencies, sizes = corpus_counts(docs)
-    level = np.minimum(8 * np.log2(frequencies + 1.0), 255).astype(np.uint64) << np.uint64(56)
+    level = np.minimum(8 * np.log2(corpus_counts(docs) + 1.0), 255).astype(np.uint64) << np.uint64(56)
     level = docs.sparkSession.sparkContext.broadcast(level)  # COUNTERS numbers
-    keyed = saved(listings(docs, percent, light_boundary(frequencies, sizes, percent), level), "listings")
-    listed = saved(keyed.select("doc_id", "n_shingles"), "sizes")
-    members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", "own", F.explode("keys").alias("key"))
-    together = saved(members.join(distinct_lists(members), "key"), "members")
+    keyed = saved(listings(docs, percent, level), "listings")
+    listed = saved(keyed.select("doc_id", "n_shingles", "own"), "sizes")
+    members = keyed.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+    members = in_slices(members, in_distinct_lists, "members", "key")
     discard(keyed)
-    # Similar sets are of similar size: split each list into classes of size, two for each member.
-    size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9)
-    split = together.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-    split = split.select("doc_id", "own", F.xxhash64("key", "size_class").alias("key"))
-    members = split.join(distinct_lists(split), "key")
+    members = members.join(distinct_lists(members), "key")
+    members = members.join(listed.groupBy("doc_id").agg(F.min("own").alias("own")), "doc_id")
     # What a pivot has of its own sets it apart from all members alike: take the one with the least.
     pivots = members.groupBy("key").agg(F.min(F.struct("own", F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
     members = saved(members.drop("own").join(pivots, "key").where("doc_id <> pivot"), "members")
-    discard(together)
     texts = saved(texts_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "texts")
     groups = saved(connected_components(in_slices(texts, lambda part: links_to_pivots(part, percent), "links")), "groups")
     # Only members whose lists are still unsettled need their differences, which are larger than texts.
@@ -338,6 +343,12 @@ def distinct_lists(members: DataFrame) -> DataFrame:
     return lists.groupBy("n", "low", "high", "marks", "upper", "lower").agg(F.min("key").alias("key")).select("key")
 
 
+def in_distinct_lists(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (doc_id, key) in ``distinct_lists``; they are sent to their lists once."""
+    members = members.repartition("key")
+    return members.join(distinct_lists(members), "key")
+
+
 def unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     """(pivot, doc_id) of the lists whose members, the pivot aside, are still in different groups."""
     placed = members.join(groups, members["doc_id"] == groups["node"], "left")

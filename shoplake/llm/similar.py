@@ -10,18 +10,20 @@ ones, so only those are listed:
 The boundary is the size at which listing and scanning cost least, from the size counts and
 element frequencies of the whole corpus.
 
-A list may hold a third of all documents, so its members are not paired with each other. Each
-is compared with one member, the pivot. Two members that both match the pivot are in one group
-already. Any other two can only match if they differ from the pivot in common elements, so
-they meet again in much shorter lists of such differences, and are compared there as far as they
-are still in different groups: first with one member of the list, then with the rest. No link is lost, and no group is expanded into all its pairs.
+A list may hold a third of all documents, so texts are compared only where it can matter:
+
+* equal sets are linked at once, and one of them stands in the lists for all;
+* each member of a list is compared with one of them, the pivot, which unites large groups;
+* members that are still in different groups are compared by short sketches of their sets, which
+  bound from below in how many elements two sets differ. Only pairs within the bound need their texts.
+
+No link is lost, and no group is expanded into all its pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +42,11 @@ PERCENT = 80
 COUNTERS = 1 << 18
 #: Largest size that the boundary between light and heavy sets may take.
 LIGHTEST = 64
-#: Parts in which rows are sent to their pivots; the disk for shuffles shrinks with their number.
-SLICES = 4
+#: Times that lists compare their members with one of them before the rest are compared in pairs.
+ROUNDS = 2
+#: Shingles of the members whose sketches one block compares; a small set counts as ``LEAST_SHINGLES``.
+BLOCK_SHINGLES = 1 << 20
+LEAST_SHINGLES = 256
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, k: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -109,19 +114,41 @@ def ranks(elements: np.ndarray, level: np.ndarray) -> np.ndarray:
     return level[(elements % np.uint64(COUNTERS)).astype(np.int64)] | (elements >> np.uint64(8))
 
 
+def parities(elements: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls into each of two to four bins per element, as bits.
+
+    Two sets differ in at least as many elements as their bits do. The number of bins is a power of
+    two, so that halves of a longer sketch fold into a shorter one.
+    """
+    bins = 1 << max(6, (2 * len(elements)).bit_length())
+    counts = np.bincount((elements & np.uint64(bins - 1)).astype(np.int64), minlength=bins)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of elements in which the sets of two sketches differ at least."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def listings(docs: DataFrame, percent: int, boundary: int, shared: Broadcast) -> DataFrame:
-    """(doc_id, n_shingles, own, keys): the lists that each document stands in.
+    """(doc_id, n_shingles, own, mark, sketch, keys): the lists that each document stands in.
 
     ``own`` is small if most shingles of the document are frequent, so that it has little of its own.
+    Equal sets have the same ``mark``; for ``sketch`` see ``parities``.
     """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, level = WordHasher(lower=True), shared.value
         for batch in batches:
-            sizes, own_parts, keys = [], [], []
+            sizes, own_parts, marks, sketches, keys = [], [], [], [], []
             for s in shingle_sets(encoded(batch.column("text")), hasher):
                 n = len(s)
                 sizes.append(n)
+                marks.append(int(mix(s).sum(dtype=np.uint64).view(np.int64)))
+                sketches.append(parities(s))
                 prefix = n - fewest_common(n, percent) + 1
                 ranked = ranks(s, level)
                 own_parts.append(-int(1000 * (ranked >> np.uint64(56)).mean()) if n else 0)
@@ -134,145 +161,132 @@ def listings(docs: DataFrame, percent: int, boundary: int, shared: Broadcast) ->
                     i, j = np.triu_indices(min(prefix + 1, n), 1)
                     own = np.concatenate([own, mix(ranked[i] ^ mix(ranked[j]))])
                 keys.append(own)
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(own_parts, pa.int64()), array_column(keys)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "own", "keys"])
+            numbers = [pa.array(column, pa.int64()) for column in (sizes, own_parts, marks)]
+            columns = [batch.column("doc_id"), *numbers, pa.array(sketches, pa.binary()), array_column(keys)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "own", "mark", "sketch", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(list_keys, f"doc_id {kind}, n_shingles long, own long, keys array<long>")
-
-
-def texts_at_pivots(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """(pivot, doc_id, text): the text of every member and pivot of ``pairs`` (pivot, doc_id).
-
-    A text is a fraction of the size of its shingle set, which is made where the texts are compared.
-    """
-    own = pairs.select("pivot", F.col("pivot").alias("doc_id")).distinct()
-    places = pairs.unionByName(own).groupBy("doc_id").agg(F.collect_list("pivot").alias("places"))
-    return docs.select("doc_id", "text").join(places, "doc_id").select(F.explode("places").alias("pivot"), "doc_id", "text")
-
+    schema = f"doc_id {kind}, n_shingles long, own long, mark long, sketch binary, keys array<long>"
+    return docs.select("doc_id", "text").mapInArrow(list_keys, schema)
 
-def beside_pivots(texts: DataFrame) -> DataFrame:
-    """(pivot, doc_id, text, centre): each member beside the text of its pivot."""
-    centres = texts.where("doc_id = pivot").select("pivot", F.col("text").alias("centre"))
-    return texts.where("doc_id <> pivot").join(centres, "pivot").select("pivot", "doc_id", "text", "centre")
 
-
-def sets_apart(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
-    """Each batch of ``beside_pivots`` with (size, added, removed, far, bound) for every member.
-
-    With p elements in the pivot, a added and d removed ones in a member, the member matches if
-    ``far`` = 100 d + percent * a is at most ``bound`` = (100 - percent) * p.
-    """
-    hasher, last, centre = WordHasher(lower=True), None, None
-    for batch in batches:
-        rows = []
-        for own, text in zip(shingle_sets(encoded(batch.column("text")), hasher), batch.column("centre").to_pylist()):
-            if text != last:  # the join puts the members of a pivot in a row
-                last, centre = text, next(shingle_sets([text.encode()], hasher))
-            added, removed = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((own, centre), (centre, own)))
-            rows.append((len(own), added, removed, 100 * len(removed) + percent * len(added), (100 - percent) * len(centre)))
-        yield batch, rows
-
-
-def in_slices(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
-    """``compare`` applied to the rows of some pivots after others, so that only a part of them is shuffled at a time."""
-    part = F.pmod(F.xxhash64("pivot"), F.lit(SLICES))
-    parts = [saved(compare(rows.where(part == i)), purpose) for i in range(SLICES)]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def links_to_pivots(texts: DataFrame, percent: int) -> DataFrame:
-    """(src, dst): each pivot and the members that match it."""
+def possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (src, dst) that may match as far as the ``sketches`` (doc_id, n_shingles, sketch) tell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows in sets_apart(batches, percent):
-            found = batch.filter(pa.array([far <= bound for *_, far, bound in rows], pa.bool_()))
-            yield pa.RecordBatch.from_arrays([found.column("pivot"), found.column("doc_id")], ["src", "dst"])
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return beside_pivots(texts).mapInArrow(run, f"src {kind}, dst {kind}")
+        for batch in batches:
+            sizes = batch.column("of_src").to_numpy() + batch.column("of_dst").to_numpy()
+            apart = map(least_difference, batch.column("sketch_src").to_pylist(), batch.column("sketch_dst").to_pylist())
+            apart = np.fromiter(apart, np.int64, len(sizes))
+            yield batch.select(["src", "dst"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * sizes))
 
+    def side(name: str) -> DataFrame:
+        return sketches.toDF(name, f"of_{name}", f"sketch_{name}")
 
-def differences(texts: DataFrame, percent: int, shared: Broadcast) -> DataFrame:
-    """(pivot, doc_id, differences, listed, far, bound): how each member differs from its pivot.
+    return pairs.join(side("src"), "src").join(side("dst"), "dst").mapInArrow(run, pairs.select("src", "dst").schema)
 
-    ``differences`` has the added elements first, each kind from rare to common; for ``far`` and
-    ``bound`` see ``sets_apart``.
 
-    The first ``listed`` differences hold one that any other match of the member has too. Two
-    members match if (100 + percent) * common differences >= the sum of their ``far`` - bound.
-    As one of them does not match the pivot, the other needs at least far / (100 + percent)
-    common differences, and the one that does not match (far - bound) / 100. A member that has
-    less in common with the pivot than with any match shares added elements with the match, so
-    that as many of them as two matches may differ by suffice.
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``block``; they stand together, but may begin in one batch and end in another."""
+    held = []
+    for batch in batches:
+        marks = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(marks[1:] != marks[:-1]) + 1).tolist(), len(marks)]
+        for first, last in zip(cuts, cuts[1:]):
+            if held and last > first and held[-1].column("block")[0].as_py() != marks[first]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if last > first:
+                held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def sketch_matrix(sketches: list[bytes]) -> np.ndarray:
+    """One row for each sketch, all folded to the length of the shortest."""
+    width = min(map(len, sketches)) // 8
+    rows = np.zeros((len(sketches), width), np.uint64)
+    for row, sketch in zip(rows, sketches):
+        row[:] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width), axis=0)
+    return rows
+
+
+def pairs_apart(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): members of one list (key, doc_id, component, n_shingles) in different groups that may match.
+
+    Long lists are split into chunks, and each two chunks are a block of their own, so that no task
+    holds a whole list. A pair is a row only if its sketches allow a match.
     """
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_SHINGLES)))
+    chunks = members.groupBy("key").agg(F.ceil(weight / BLOCK_SHINGLES).cast("int").alias("chunks"))
+    rows = members.join(chunks, "key").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    block = F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("block")
+    side = F.signum(F.col("chunk") - F.col("other")).cast("int").alias("side")
+    rows = rows.select(block, side, "doc_id", "component").join(sketches, "doc_id")
+    rows = rows.select("block", "side", "doc_id", F.xxhash64("component").alias("component"), "n_shingles", "sketch")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows in sets_apart(batches, percent):
-            found, numbers = [], []
-            for size, added, removed, far, bound in rows:
-                common = -(-far // (100 + percent)) if far <= bound else -(-(far - bound) // 100)
-                listed = max(0, len(added) + len(removed) - max(1, common) + 1)
-                fewest = fewest_common(size, percent)
-                if fewest > size - len(added):
-                    listed = min(listed, size - fewest + 1)
-                found += [np.concatenate([x[np.argsort(ranks(x, shared.value), kind="stable")] for x in (added, removed)])]
-                numbers.append((listed, far, bound))
-            columns = [pa.array(x, pa.int64()) for x in zip(*numbers)] or [pa.array([], pa.int64())] * 3
-            columns = [batch.column("pivot"), batch.column("doc_id"), array_column(found), *columns]
-            yield pa.RecordBatch.from_arrays(columns, ["pivot", "doc_id", "differences", "listed", "far", "bound"])
-
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"pivot {kind}, doc_id {kind}, differences array<long>, listed long, far long, bound long"
-    return beside_pivots(texts).mapInArrow(run, schema)
-
-
-def with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with the group that each document is in so far; one without links is its own group."""
-    placed = members.join(groups, members["doc_id"] == groups["node"], "left").drop("node")
-    return placed.withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def lists_apart(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` (pivot, element, component, ...) whose list spans several groups."""
-    lists = members.groupBy("pivot", "element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(lists.where("low < high"), ["pivot", "element"], "left_semi")
+        for table in blocks(batches):
+            table = table.sort_by("side")
+            side, component, sizes = (table.column(name).to_numpy() for name in ("side", "component", "n_shingles"))
+            if (component == component[0]).all():
+                continue
+            rows, ids = sketch_matrix(table.column("sketch").to_pylist()), table.column("doc_id").combine_chunks()
+            within, upper = side[0] == side[-1] == 0, int(np.searchsorted(side, 1))
+            for i in range(len(side) if within else upper):
+                start = i + 1 if within else upper
+                apart = np.bitwise_count(rows[start:] ^ rows[i]).sum(axis=1, dtype=np.int64)
+                near = (100 + percent) * apart <= (100 - percent) * (sizes[start:] + sizes[i])
+                found = start + np.flatnonzero(near & (component[start:] != component[i]))
+                if len(found):
+                    pair = [ids.take(pa.array(np.full(len(found), i))), ids.take(pa.array(found))]
+                    yield pa.RecordBatch.from_arrays(pair, ["src", "dst"])
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    found = rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, f"src {kind}, dst {kind}")
+    return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
+def matching_pairs(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (src, dst) whose texts are similar enough."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, last, centre = WordHasher(lower=True), None, None
+        for batch in batches:
+            found = []
+            for own, text in zip(shingle_sets(encoded(batch.column("text_dst")), hasher), batch.column("text_src").to_pylist()):
+                if text != last:  # the pairs of one document often stand in a row
+                    last, centre = text, next(shingle_sets([text.encode()], hasher))
+                common = len(np.intersect1d(own, centre, assume_unique=True))
+                found.append(common > 0 and 100 * common >= percent * (len(own) + len(centre) - common))
+            yield batch.select(["src", "dst"]).filter(pa.array(found, pa.bool_()))
+
+    ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    texts = saved(docs.where("text is not null").select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
+
+    def side(name: str) -> DataFrame:
+        return texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
+    met = pairs.join(side("dst"), "dst").join(side("src"), "src")
+    links = saved(met.mapInArrow(run, pairs.select("src", "dst").schema), "links")
+    discard(texts)
+    return links
 
-def difference_lists(found: DataFrame, groups: DataFrame) -> DataFrame:
-    """(pivot, doc_id, far, bound, size, component, element): the lists in which members of one pivot may still match."""
-    listed = F.slice("differences", F.lit(1), F.col("listed").cast("int")).alias("elements")
-    # The group is looked up before a member becomes a row for each element.
-    members = with_components(found.select("pivot", "doc_id", "far", "bound", F.size("differences").alias("size"), listed), groups)
-    return lists_apart(members.select("*", F.explode("elements").alias("element")).drop("elements"))
 
+def united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) joined by more ``links`` (src, dst)."""
+    stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    return saved(connected_components(stars.unionByName(links)), "groups")
 
-def links_beside_pivots(members: DataFrame, found: DataFrame, percent: int, with_first: bool) -> DataFrame:
-    """(src, dst): links between members of one pivot that are in different groups.
 
-    They meet in their ``difference_lists``. Either each member is compared ``with_first``, one
-    member of its list, or with all of other groups. ``found`` has the differences.
-    """
-    a, b, apart = members.alias("a"), members.alias("b"), F.col("a.component") < F.col("b.component")
-    if with_first:
-        first = F.min(F.struct(F.xxhash64("doc_id").alias("mark"), "doc_id", "component", "far", "size")).alias("first")
-        b = members.groupBy("pivot", "element").agg(first).select("pivot", "element", "first.*").alias("b")
-        apart = F.col("a.component") != F.col("b.component")
-    near = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.element") == F.col("b.element"))
-    near &= apart
-    excess = F.col("a.far") + F.col("b.far") - F.col("a.bound")
-    near &= (100 + percent) * F.least("a.size", "b.size") >= excess
-    pairs = a.join(b, near).select("a.pivot", F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"), excess.alias("excess"))
-    pairs = saved(pairs.distinct(), "pairs")
-
-    def matching(part: DataFrame) -> DataFrame:
-        side = lambda name: part.select("pivot", F.col("doc_id").alias(name), F.col("differences").alias(f"of_{name}"))
-        met = pairs.join(side("src"), ["pivot", "src"]).join(side("dst"), ["pivot", "dst"])
-        return met.where((100 + percent) * F.size(F.array_intersect("of_src", "of_dst")) >= F.col("excess")).select("src", "dst")
-
-    links = in_slices(found, matching, "links")
-    discard(pairs)
-    return links
+def pairs_with_pivots(members: DataFrame, turn: int) -> DataFrame:
+    """(src, dst): one member of each list, another in each ``turn``, and the members in other groups."""
+    # What a pivot has of its own sets it apart from all members alike: first take the one with the least.
+    order = F.struct(F.col("own") if turn == 0 else F.lit(0), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
+    pivots = members.groupBy("key").agg(F.min(order).alias("pivot"))
+    pairs = members.join(pivots, "key").where("component <> pivot.component")
+    return pairs.select(F.col("pivot.doc_id").alias("src"), F.col("doc_id").alias("dst")).distinct()
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -288,41 +302,48 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     level = docs.sparkSession.sparkContext.broadcast(level)  # COUNTERS numbers
     keyed = saved(listings(docs, percent, light_boundary(frequencies, sizes, percent), level), "listings")
     listed = saved(keyed.select("doc_id", "n_shingles"), "sizes")
-    members = keyed.where("doc_id is not null").select("doc_id", "n_shingles", "own", F.explode("keys").alias("key"))
-    together = saved(members.join(distinct_lists(members), "key"), "members")
+    rows = keyed.where("doc_id is not null and n_shingles > 0")
+    # Equal sets are linked at once, and only the first document of each stands in lists.
+    firsts = rows.groupBy("n_shingles", "mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = firsts.where("first < last").drop("last")
+    copies = saved(rows.select("doc_id", "n_shingles", "mark").join(firsts, ["n_shingles", "mark"]).where("doc_id <> first"), "copies")
+    members = rows.select("doc_id", "n_shingles", "own", "mark", F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high").select("key")
+    together = members.join(shared, "key").join(copies.select("doc_id", "mark"), ["doc_id", "mark"], "left_anti")
+    together = saved(together.drop("mark"), "members")
+    sketches = saved(rows.select("doc_id", "n_shingles", "sketch").join(together.select("doc_id").distinct(), "doc_id"), "sketches")
     discard(keyed)
     # Similar sets are of similar size: split each list into classes of size, two for each member.
     size_class = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent) + 1e-9)
     split = together.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-    split = split.select("doc_id", "own", F.xxhash64("key", "size_class").alias("key"))
-    members = split.join(distinct_lists(split), "key")
-    # What a pivot has of its own sets it apart from all members alike: take the one with the least.
-    pivots = members.groupBy("key").agg(F.min(F.struct("own", F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("pivot"))
-    members = saved(members.drop("own").join(pivots, "key").where("doc_id <> pivot"), "members")
+    split = split.select("doc_id", "own", "n_shingles", F.xxhash64("key", "size_class").alias("key"))
+    members = saved(split.join(distinct_lists(split), "key"), "members")
     discard(together)
-    texts = saved(texts_at_pivots(members.select("pivot", "doc_id").distinct(), docs), "texts")
-    groups = saved(connected_components(in_slices(texts, lambda part: links_to_pivots(part, percent), "links")), "groups")
-    # Only members whose lists are still unsettled need their differences, which are larger than texts.
-    apart = saved(unsettled_members(members, groups), "unsettled")
-    apart = apart.unionByName(apart.select("pivot", F.col("pivot").alias("doc_id")).distinct())
-    apart = saved(apart, "unsettled")
+    groups = saved(connected_components(copies.select(F.col("doc_id").alias("src"), F.col("first").alias("dst"))), "groups")
+    for turn in range(ROUNDS):
+        pairs = pairs_with_pivots(lists_apart(with_components(members, groups)), turn)
+        pairs = saved(possible_pairs(pairs, sketches, percent), "pairs")
+        groups = united(groups, matching_pairs(pairs, docs, percent))
+    pairs = saved(pairs_apart(lists_apart(with_components(members, groups)), sketches, percent), "pairs")
+    groups = united(groups, matching_pairs(pairs, docs, percent))
     discard(members)
-    unsettled = in_slices(
-        texts, lambda part: differences(part.join(apart, ["pivot", "doc_id"], "left_semi"), percent, level), "differences"
-    )
-    discard(texts)
-    # First unite large groups through one member of each list, so that few pairs are left apart.
-    members = in_slices(unsettled, lambda part: difference_lists(part, groups), "lists")
-    for with_first in (True, False):
-        others = links_beside_pivots(members, unsettled, percent, with_first)
-        stars = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        groups = saved(connected_components(stars.unionByName(others)), "groups")
-        if with_first:
-            members = saved(lists_apart(with_components(members.drop("component"), groups)), "lists")
+    discard(sketches)
     result = listed.join(groups, listed["doc_id"] == groups["node"], "left")
     return result.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the group that each document is in so far; one without links is its own group."""
+    placed = members.join(groups, members["doc_id"] == groups["node"], "left").drop("node")
+    return placed.withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def lists_apart(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` (key, component, ...) whose list spans several groups."""
+    lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(lists.where("low < high").select("key"), "key")
+
+
 def distinct_lists(members: DataFrame) -> DataFrame:
     """Keys of the lists that hold several documents; of lists with the same members, one key.
 
@@ -338,14 +359,6 @@ def distinct_lists(members: DataFrame) -> DataFrame:
     return lists.groupBy("n", "low", "high", "marks", "upper", "lower").agg(F.min("key").alias("key")).select("key")
 
 
-def unsettled_members(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(pivot, doc_id) of the lists whose members, the pivot aside, are still in different groups."""
-    placed = members.join(groups, members["doc_id"] == groups["node"], "left")
-    placed = placed.select("key", F.coalesce("component", "doc_id").alias("component"))
-    lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return members.join(lists.where("low < high"), "key").select("pivot", "doc_id").distinct()
-
-
 def similar_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return similar_groups(read_table(spark, root, "documents"))
 

@@ -120,6 +120,32 @@ def test_similar_groups_match_brute_force(spark):
     assert got == {(i, len(sets[i]), root(i)) for i in sets}
 
 
+def test_sketches_bound_the_difference_of_two_sets():
+    draw = np.random.default_rng(3)
+    for size, kept in [(1, 0), (3, 2), (40, 36), (146, 100), (1700, 1650), (1700, 0), (5000, 3300)]:
+        a = np.unique(draw.integers(0, 1 << 63, size, np.uint64))
+        b = np.unique(np.concatenate([a[:kept], draw.integers(0, 1 << 63, size * 5 // 4 - kept, np.uint64)]))
+        least = similar.least_difference(similar.parities(a), similar.parities(b))
+        assert least <= len(np.setxor1d(a, b))
+        if size >= 100 and kept < size * 7 // 10:  # sets far apart are told apart without their elements
+            assert 180 * least > 20 * (len(a) + len(b))
+
+
+def test_similar_groups_do_not_depend_on_pivots_or_block_size(spark, monkeypatch):
+    base, rows = words(100, 70), []
+    for i in range(120):  # most variants are too far from each other; chains of small edits link some
+        w = list(base)
+        for place in random.Random(i // 3).sample(range(100), 6) + random.Random(i).sample(range(100), i % 3):
+            w[place] = f"new{place}"
+        rows.append((i, " ".join(w)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(similar.similar_groups(docs).collect())
+    assert 1 < len({r["component_id"] for r in expected}) < 120
+    monkeypatch.setattr(similar, "ROUNDS", 0)
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", 20 * similar.LEAST_SHINGLES)
+    assert sorted(similar.similar_groups(docs).collect()) == expected
+
+
 def test_mix_reaches_targets_and_agrees_on_rerun(spark):
     rows = [(i, " ".join(words(20 + i % 30, i)), f"s{i % 3}" if i % 2 else "s0") for i in range(600)] + [(601, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)

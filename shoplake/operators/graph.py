@@ -99,7 +99,8 @@ def weighted_pagerank(
     ``edges`` has src, dst, weight with each undirected edge listed once; W_j is the total
     weight at node j. Every node has an edge, so no rank leaks and the ranks sum to 1.
     Power iteration stops when no rank changes by more than ``rel_tol`` of its value, a
-    criterion that stays meaningful however small the ranks get on large graphs.
+    criterion that stays meaningful however small the ranks get on large graphs. Ranks are merged
+    with the edges and never broadcast, which would send them through the driver twice a round.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -116,7 +117,7 @@ def weighted_pagerank(
     rounds = 0
     for rounds in range(1, max_rounds + 1):
         incoming = (
-            out.join(ranks, out["src"] == ranks["node"])
+            out.join(ranks.hint("merge"), out["src"] == ranks["node"])
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
@@ -124,7 +125,7 @@ def weighted_pagerank(
             F.col("dst").alias("node"), (F.lit((1 - damping) / n) + F.lit(damping) * F.col("inflow")).alias("rank")
         )
         # Keep the previous rank beside the new one so convergence is read from the checkpoint.
-        paired = checkpointed(updated.join(ranks.withColumnRenamed("rank", "old"), "node"))
+        paired = checkpointed(updated.join(ranks.withColumnRenamed("rank", "old").hint("merge"), "node"))
         delta = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0]
         ranks = paired.select("node", "rank")
         if delta is None or delta < rel_tol:

@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from shoplake.operators import graph
 from shoplake.operators.graph import connected_components
 from shoplake.plans import baskets as b
 from tests.oracle import assert_same_rows
@@ -117,3 +118,18 @@ def test_long_chains_and_loops_fold_into_components(spark, links_per_task):
     edges = spark.createDataFrame([*pairs, (None, 5)], "src long, dst long").repartition(4)
     found = dict(map(tuple, connected_components(edges, links_per_task).collect()))
     assert found == {x: min(part) for part in (ids[:401], ids[401:]) for x in part}
+
+
+def test_ranks_are_never_broadcast(spark, monkeypatch):
+    joins, keep = [], graph.checkpointed
+
+    def watched(df):
+        plan = df._jdf.queryExecution().analyzed().toString()
+        joins.extend([plan] if "Join" in plan and "rank#" in plan else [])
+        return keep(df)
+
+    monkeypatch.setattr(graph, "checkpointed", watched)
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1)], "src long, dst long, weight long")
+    ranks = {r.node: r["rank"] for r in graph.weighted_pagerank(edges).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-6 and ranks[2] > ranks[1] > ranks[3]
+    assert joins and all(plan.count("Join Inner") == plan.count("strategy=merge") == 2 for plan in joins)

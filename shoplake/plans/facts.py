@@ -19,17 +19,22 @@ SALES_FACTS_DDL = (
 SPREAD = 8
 
 
-def with_parent(rows: DataFrame, row_id: str, reference: str, parents: DataFrame, **columns: str) -> DataFrame:
+def with_parent(
+    rows: DataFrame, row_id: str, reference: str, parents: DataFrame, spread: int = SPREAD, **columns: str
+) -> DataFrame:
     """``rows`` with ``columns`` (new name = parent's column) of the parents whose id is in ``reference``.
 
     Of several values the smallest non-null one is taken, each column on its own; without a parent
     the columns are null. No row is lost or repeated. The shared guest account and the gift wrap
-    are the parent of very many rows, so these are spread over ``SPREAD`` keys.
+    are the parent of very many rows, so these are spread over ``spread`` keys. That repeats every
+    parent as often, so parents of few rows each should have one key.
     """
     parents = parents.where("id is not null").groupBy(F.col("id").alias("_parent"))
     parents = parents.agg(*[F.min(source).alias(name) for name, source in columns.items()])
-    parents = parents.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    part = F.pmod(F.xxhash64(row_id), F.lit(SPREAD)).cast("int")
+    if spread == 1:
+        return rows.join(parents, rows[reference] == parents["_parent"], "left").drop("_parent")
+    parents = parents.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    part = F.pmod(F.xxhash64(row_id), F.lit(spread)).cast("int")
     return rows.join(parents, (rows[reference] == parents["_parent"]) & (part == parents["_part"]), "left").drop("_parent", "_part")
 
 
@@ -40,7 +45,7 @@ def sales_facts(items: DataFrame, orders: DataFrame, users: DataFrame, products:
     null if either is. Repeated rows in any table change nothing.
     """
     lines = items.select(F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price").dropDuplicates(["line_id"])
-    lines = with_parent(lines, "line_id", "order_id", orders, order_date="order_date", user_id="user_id")
+    lines = with_parent(lines, "line_id", "order_id", orders, spread=1, order_date="order_date", user_id="user_id")
     lines = with_parent(lines, "line_id", "user_id", users, country_code="country_code")
     lines = with_parent(lines, "line_id", "product_id", products, category_id="category_id", list_price="price")
     lines = lines.withColumn("amount", F.col("quantity") * F.col("unit_price"))

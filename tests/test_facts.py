@@ -44,3 +44,9 @@ def test_guest_share_without_revenue_or_flags(spark):
     flags = spark.createDataFrame([(7, True), (8, None)], "user_id bigint, is_guest boolean")
     assert [tuple(r) for r in facts.guest_checkout_share(orders, flags).collect()] == [(2024, 5, 2, 1, 0.5, 0, 0, None)]
     assert facts.guest_checkout_share(orders.limit(0), flags).collect() == []
+
+
+def test_facts_repeat_only_the_parents_of_many_rows(spark):
+    tables = read_tables(spark, ROOT, "order_items", "shop_orders", "shop_users", "products")
+    plan = facts.sales_facts(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 2  # buyers and products, not the far more numerous orders
